@@ -1,0 +1,25 @@
+"""Joins with a checked broadcast side."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup table (rows) that is shipped whole to every task.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def checked_broadcast(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Hint a broadcast only after counting the lookup side.
+
+    Beyond ``max_rows`` the frame is returned unhinted, so Spark falls back to a
+    shuffle join (and adaptive execution may still broadcast it if it turns out
+    small at run time).
+    """
+    n = small.limit(max_rows + 1).count()
+    return F.broadcast(small) if n <= max_rows else small
+
+
+def lookup_join(df: DataFrame, lookup: DataFrame, on: str, how: str = "left") -> DataFrame:
+    """Left join of a lookup table on one key, broadcasting it when it is small."""
+    return df.join(checked_broadcast(lookup), on, how)
