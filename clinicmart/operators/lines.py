@@ -32,12 +32,12 @@ def flag_first_in_order(
     """
     firsts = (
         df.groupBy(group)
-        .agg(F.min(order).alias(order))
-        .withColumn(flag, F.lit(True))
+        .agg(F.min(order).alias("__first_order"))
+        .select(F.col(group).alias("__first_group"), "__first_order", F.lit(True).alias(flag))
     )
-    cond = df[group].eqNullSafe(firsts[group]) & (df[order] == firsts[order])
+    cond = F.col(group).eqNullSafe(F.col("__first_group")) & (F.col(order) == F.col("__first_order"))
     joined = df.join(firsts, cond, "left")
-    return joined.select(*[df[c] for c in df.columns], F.coalesce(firsts[flag], F.lit(False)).alias(flag))
+    return joined.select(*[F.col(f"`{c}`") for c in df.columns], F.coalesce(F.col(flag), F.lit(False)).alias(flag))
 
 
 def first_non_null(value: str, order: str) -> F.Column:

@@ -9,8 +9,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from clinicmart.plans import marts, retention
+from clinicmart.plans import analytics, enrichment, jobs, marts, quality, reports, retention
 from clinicmart.session import utc_session
 from clinicmart.sources.tables import read_table
 
@@ -81,3 +82,213 @@ def dim_treatments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.monthly_funnel(_enriched(spark, data_dir))
+
+
+# --- enrichment ---------------------------------------------------------------
+
+
+def hash_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enrichment.patient_buckets(_raw(spark, data_dir))
+
+
+def clinic_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enrichment.clinic_assignment(_raw(spark, data_dir))
+
+
+def first_visit_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enrichment.first_visit_flag(_raw(spark, data_dir))
+
+
+def booking_lead_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enrichment.booking_lead_days(_raw(spark, data_dir))
+
+
+def treatment_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enrichment.treatment_assignment(_raw(spark, data_dir))
+
+
+def channel_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enrichment.channel_assignment(_raw(spark, data_dir))
+
+
+def revenue_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enrichment.revenue_pricing(_raw(spark, data_dir))
+
+
+def satisfaction_draw(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enrichment.satisfaction_draw(_raw(spark, data_dir))
+
+
+def synthetic_identity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enrichment.synthetic_identity(_raw(spark, data_dir))
+
+
+def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enrichment.surrogate_keys(_raw(spark, data_dir))
+
+
+def enrichment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.enrichment_job(spark, _raw(spark, data_dir))["appointments_enriched"]
+
+
+# --- jobs and reports -----------------------------------------------------------
+
+
+def star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.star_schema_build(utc_session(spark), data_dir, as_of=DEFAULT_AS_OF)
+
+
+def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.csv_export(spark, fact_appointments(spark, data_dir))
+
+
+def raw_ingest_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    profile, _, _ = jobs.raw_ingest_profile(
+        utc_session(spark), data_dir, pattern="appointments_raw*.parquet"
+    )
+    return profile
+
+
+def preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.preview(_raw(spark, data_dir))
+
+
+def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.describe_numeric(_raw(spark, data_dir))
+
+
+def describe_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.describe_text(_raw(spark, data_dir))
+
+
+def approx_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.approx_describe(_raw(spark, data_dir))
+
+
+INPUT_TABLES = (
+    "appointments_raw", "appointments_enriched", "clinic_catalog", "treatment_catalog",
+    "patient_roster", "visit_history", "marketing_funnel",
+)
+
+
+def table_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.table_manifest({t: read_table(utc_session(spark), data_dir, t) for t in INPUT_TABLES})
+
+
+def mart_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    enriched = _enriched(spark, data_dir)
+    fact = marts.fact_appointments(enriched, _clinics(spark, data_dir))
+    return reports.mart_kpis(fact, marts.dim_patients(enriched), marts.monthly_funnel(enriched))
+
+
+def tier_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.tier_distribution(dim_patients(spark, data_dir))
+
+
+def tier_by_clinic(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.tier_by_clinic(dim_patients(spark, data_dir))
+
+
+def revenue_by_clinic(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.revenue_by_clinic(_enriched(spark, data_dir))
+
+
+def attended_revenue_by_clinic(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.attended_revenue_by_clinic(_enriched(spark, data_dir))
+
+
+def enrichment_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.enrichment_kpis(_enriched(spark, data_dir))
+
+
+def treatment_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.category_mix(_enriched(spark, data_dir), "treatment_category")
+
+
+def channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.category_mix(_enriched(spark, data_dir), "acquisition_channel")
+
+
+def no_show_by_lead_and_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.no_show_by_lead_and_age(fact_appointments(spark, data_dir))
+
+
+def district_no_show_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.district_no_show_rates(_raw(spark, data_dir))
+
+
+def revenue_to_rent(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.revenue_to_rent(_enriched(spark, data_dir), _clinics(spark, data_dir))
+
+
+def month_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.month_grid(_enriched(spark, data_dir), _clinics(spark, data_dir))
+
+
+def funnel_full_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.funnel_full_grid(_enriched(spark, data_dir), _clinics(spark, data_dir))
+
+
+def _crm(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return read_table(utc_session(spark), data_dir, name)
+
+
+def visit_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.visit_kpis(_crm(spark, data_dir, "visit_history"), _crm(spark, data_dir, "patient_roster"))
+
+
+def funnel_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.funnel_conversion(_crm(spark, data_dir, "marketing_funnel"))
+
+
+def marketing_cost_per_patient(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.marketing_cost_per_patient(_crm(spark, data_dir, "marketing_funnel"))
+
+
+def clinic_visit_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.clinic_visit_mix(_crm(spark, data_dir, "visit_history"))
+
+
+def patient_channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.patient_channel_mix(_crm(spark, data_dir, "patient_roster"))
+
+
+def visit_history_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.visit_history_rfm(_crm(spark, data_dir, "visit_history"))
+
+
+# --- data quality and approximate analyses --------------------------------------
+
+
+def raw_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.split_clean_and_quarantine(spark, _raw(spark, data_dir))["quarantine"].select(
+        "source_line", "appointment_id", "reasons"
+    )
+
+
+def duplicate_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_line_report(_raw(spark, data_dir))
+
+
+def approx_monthly_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.approx_monthly_patients(_enriched(spark, data_dir))
+
+
+def approx_revenue_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.approx_revenue_quantiles(_enriched(spark, data_dir))
+
+
+def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.approx_rfm_scores(_enriched(spark, data_dir))
+
+
+def no_show_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    scored, _ = analytics.no_show_risk_model(_raw(spark, data_dir))
+    return scored
+
+
+def fact_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact built from the first half of the file, then brought up to date in three runs."""
+    enriched = _enriched(spark, data_dir)
+    mid = enriched.agg(F.percentile_approx("source_line", 0.5)).first()[0]
+    return jobs.fact_incremental_refresh(spark, enriched, _clinics(spark, data_dir), int(mid or 0), batches=3)
