@@ -47,7 +47,9 @@ def approx_monthly_patients(enriched: DataFrame, rsd: float = 0.01) -> DataFrame
 
 def approx_revenue_quantiles(enriched: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate quartiles and 90th percentile of positive revenue per clinic."""
-    lines = clean_enriched(enriched).where(F.col("clinic_id").isNotNull() & (F.col("revenue_usd") > 0))
+    lines = clean_enriched(enriched, ["clinic_id", "revenue_usd"]).where(
+        F.col("clinic_id").isNotNull() & (F.col("revenue_usd") > 0)
+    )
     out = lines.groupBy("clinic_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.percentile_approx("revenue_usd", [0.25, 0.5, 0.75, 0.9], accuracy).alias("__q"),

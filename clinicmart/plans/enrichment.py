@@ -43,10 +43,15 @@ def hash_bucket(patient_id: Column) -> Column:
     return H.md5_bucket(id_text(patient_id))
 
 
+def clinic_of_bucket(bucket: Column, patient_id: Column) -> Column:
+    """Stable weighted clinic from a patient's hash bucket (NULL patient gives NULL)."""
+    choice = H.bucket_choice(bucket, [c[0] for c in K.CLINICS], [c[5] for c in K.CLINICS])
+    return F.when(patient_id.isNotNull(), choice)
+
+
 def clinic_of(patient_id: Column) -> Column:
     """Stable weighted clinic for a patient (NULL patient gives NULL)."""
-    choice = H.bucket_choice(hash_bucket(patient_id), [c[0] for c in K.CLINICS], [c[5] for c in K.CLINICS])
-    return F.when(patient_id.isNotNull(), choice)
+    return clinic_of_bucket(hash_bucket(patient_id), patient_id)
 
 
 def clinic_tier_of(clinic_id: Column) -> Column:
@@ -57,10 +62,14 @@ def clinic_name_of(clinic_id: Column) -> Column:
     return _literal_map([(c[0], c[1]) for c in K.CLINICS])[clinic_id]
 
 
+def treatment_of_draw(u: Column, age_group: Column) -> Column:
+    """Treatment for a uniform draw from its age group's weights; NULL group gives NULL."""
+    return H.segmented_choice(u, age_group, [t[0] for t in K.TREATMENTS], K.TREATMENT_WEIGHTS)
+
+
 def treatment_of(age: Column, appointment_id: Column, seed: int) -> Column:
     """Treatment drawn per line from age-group weights; NULL age gives NULL."""
-    u = H.uniform(seed, "treatment", appointment_id)
-    return H.segmented_choice(u, bands.age_group(age), [t[0] for t in K.TREATMENTS], K.TREATMENT_WEIGHTS)
+    return treatment_of_draw(H.uniform(seed, "treatment", appointment_id), bands.age_group(age))
 
 
 def treatment_category_of(treatment_id: Column) -> Column:
@@ -84,11 +93,14 @@ def segment_of(gender: Column, age: Column, scholarship: Column) -> Column:
     )
 
 
-def channel_of(segment: Column, appointment_id: Column, seed: int) -> Column:
-    u = H.uniform(seed, "channel", appointment_id)
+def channel_of_draw(u: Column, segment: Column) -> Column:
     return H.segmented_choice(u, segment, K.CHANNELS, K.CHANNEL_WEIGHTS)
 
 
+def channel_of(segment: Column, appointment_id: Column, seed: int) -> Column:
+    return channel_of_draw(H.uniform(seed, "channel", appointment_id), segment)
+
+
 def price_noise(appointment_id: Column, seed: int) -> Column:
     lo, hi = K.PRICE_NOISE_RANGE
     z = H.standard_normal(seed, "price", appointment_id)
@@ -102,32 +114,43 @@ def revenue_of(base_price: Column, tier: Column, no_show: Column, appointment_id
     return F.when(base_price.isNull(), F.lit(None).cast("double")).when(no_show == "Yes", F.lit(0.0)).otherwise(priced)
 
 
-def satisfaction_of(no_show: Column, appointment_id: Column, seed: int) -> Column:
-    u = H.uniform(seed, "satisfaction", appointment_id)
+def satisfaction_of_draw(no_show: Column, u: Column) -> Column:
     score = H.weighted_choice(u, [str(s) for s in K.SATISFACTION_SCORES], K.SATISFACTION_WEIGHTS).cast("double")
     return F.when(no_show == "Yes", F.lit(None).cast("double")).otherwise(score)
 
 
+def satisfaction_of(no_show: Column, appointment_id: Column, seed: int) -> Column:
+    return satisfaction_of_draw(no_show, H.uniform(seed, "satisfaction", appointment_id))
+
+
 def lead_days_of(scheduled_day: Column, appointment_day: Column) -> Column:
     """|floor(visit - booking in days)|; 0 when either side does not parse."""
     days = calendar.floor_days_between(C.parse_utc(appointment_day), C.parse_utc(scheduled_day))
     return F.coalesce(F.abs(days), F.lit(0)).cast("int")
 
 
-def _pick(pool, u: Column) -> Column:
-    idx = F.least(F.floor(u * F.lit(len(pool))), F.lit(len(pool) - 1)).cast("int") + F.lit(1)
+def _index(pool, u: Column) -> Column:
+    """1-based position in ``pool`` for a uniform draw."""
+    return (F.least(F.floor(u * F.lit(len(pool))), F.lit(len(pool) - 1)) + F.lit(1)).cast("int")
+
+
+def _pick(pool, idx: Column) -> Column:
     return F.element_at(F.array(*[F.lit(x) for x in pool]), idx)
 
 
 def identity_of(appointment_id: Column, seed: int) -> dict[str, Column]:
     """Stand-in first name, last name and matching email, drawn per line."""
-    first = _pick(K.FIRST_NAMES, H.uniform(seed, "first_name", appointment_id))
-    last = _pick(K.LAST_NAMES, H.uniform(seed, "last_name", appointment_id))
+    i_first = _index(K.FIRST_NAMES, H.uniform(seed, "first_name", appointment_id))
+    i_last = _index(K.LAST_NAMES, H.uniform(seed, "last_name", appointment_id))
+    i_domain = _index(K.EMAIL_DOMAINS, H.uniform(seed, "email_domain", appointment_id))
     lo, hi = K.EMAIL_NUMBER_RANGE
     number = (F.lit(lo) + F.floor(H.uniform(seed, "email_number", appointment_id) * F.lit(hi - lo + 1))).cast("int")
-    domain = _pick(K.EMAIL_DOMAINS, H.uniform(seed, "email_domain", appointment_id))
-    email = F.concat(F.lower(first), F.lit("."), F.lower(last), number.cast("string"), F.lit("@"), domain)
-    return {"first_name": first, "last_name": last, "email": email}
+    email = F.concat(
+        _pick([n.lower() for n in K.FIRST_NAMES], i_first), F.lit("."),
+        _pick([n.lower() for n in K.LAST_NAMES], i_last),
+        number.cast("string"), F.lit("@"), _pick(K.EMAIL_DOMAINS, i_domain),
+    )
+    return {"first_name": _pick(K.FIRST_NAMES, i_first), "last_name": _pick(K.LAST_NAMES, i_last), "email": email}
 
 
 def enrich(raw: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -138,13 +161,24 @@ def enrich(raw: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """
     require_columns(raw, RAW_COLUMNS, "appointments_raw")
     aid = F.col("appointment_id")
+    # Hashes and draws are computed once as columns: each is read by many
+    # branches of a choice, and Spark does not share work between branches.
     base = raw.withColumns(
         {
-            "__clinic": clinic_of(F.col("patient_id")),
-            "__treatment": treatment_of(F.col("age"), aid, seed),
+            "__bucket": hash_bucket(F.col("patient_id")),
+            "__u_treatment": H.uniform(seed, "treatment", aid),
+            "__u_channel": H.uniform(seed, "channel", aid),
+            "__u_satisfaction": H.uniform(seed, "satisfaction", aid),
+            "__age_group": bands.age_group(F.col("age")),
             "__segment": segment_of(F.col("gender"), F.col("age"), F.col("scholarship")),
         }
     )
+    base = base.withColumns(
+        {
+            "__clinic": clinic_of_bucket(F.col("__bucket"), F.col("patient_id")),
+            "__treatment": treatment_of_draw(F.col("__u_treatment"), F.col("__age_group")),
+        }
+    )
     base = base.withColumns(
         {
             "__tier": clinic_tier_of(F.col("__clinic")),
@@ -162,9 +196,9 @@ def enrich(raw: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
         treatment_name_of(F.col("__treatment")).alias("treatment_name"),
         treatment_category_of(F.col("__treatment")).alias("treatment_category"),
         revenue_of(F.col("__price"), F.col("__tier"), F.col("no_show"), aid, seed).alias("revenue_usd"),
-        channel_of(F.col("__segment"), aid, seed).alias("acquisition_channel"),
+        channel_of_draw(F.col("__u_channel"), F.col("__segment")).alias("acquisition_channel"),
         F.col("__first").alias("is_first_visit"),
-        satisfaction_of(F.col("no_show"), aid, seed).alias("satisfaction_score"),
+        satisfaction_of_draw(F.col("no_show"), F.col("__u_satisfaction")).alias("satisfaction_score"),
         lead_days_of(F.col("scheduled_day"), F.col("appointment_day")).alias("booking_lead_days"),
         ident["first_name"].alias("first_name"),
         ident["last_name"].alias("last_name"),
@@ -182,7 +216,8 @@ def patient_buckets(raw: DataFrame) -> DataFrame:
 
 def clinic_assignment(raw: DataFrame) -> DataFrame:
     patients = raw.where(F.col("patient_id").isNotNull()).select("patient_id").distinct()
-    clinic = clinic_of(F.col("patient_id"))
+    patients = patients.withColumn("__bucket", hash_bucket(F.col("patient_id")))
+    clinic = clinic_of_bucket(F.col("__bucket"), F.col("patient_id"))
     return patients.select("patient_id", clinic.alias("clinic_id")).withColumn(
         "clinic_tier", clinic_tier_of(F.col("clinic_id"))
     )
@@ -194,7 +229,7 @@ def first_visit_flag(raw: DataFrame) -> DataFrame:
 
 
 def booking_lead_days(raw: DataFrame) -> DataFrame:
-    lines = distinct_lines(raw, "source_line")
+    lines = distinct_lines(raw.select("source_line", "appointment_id", "scheduled_day", "appointment_day"), "source_line")
     return lines.select(
         "source_line", "appointment_id",
         lead_days_of(F.col("scheduled_day"), F.col("appointment_day")).alias("booking_lead_days"),
@@ -202,29 +237,40 @@ def booking_lead_days(raw: DataFrame) -> DataFrame:
 
 
 def treatment_assignment(raw: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    lines = distinct_lines(raw, "appointment_id")
-    t = treatment_of(F.col("age"), F.col("appointment_id"), seed)
-    return lines.select(
-        "appointment_id", bands.age_group(F.col("age")).alias("age_group"), t.alias("treatment_id")
-    ).withColumn("treatment_category", treatment_category_of(F.col("treatment_id")))
+    lines = distinct_lines(raw.select("appointment_id", "age"), "appointment_id").select(
+        "appointment_id",
+        bands.age_group(F.col("age")).alias("age_group"),
+        H.uniform(seed, "treatment", F.col("appointment_id")).alias("__u"),
+    )
+    t = treatment_of_draw(F.col("__u"), F.col("age_group"))
+    return lines.select("appointment_id", "age_group", t.alias("treatment_id")).withColumn(
+        "treatment_category", treatment_category_of(F.col("treatment_id"))
+    )
 
 
 def channel_assignment(raw: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    lines = distinct_lines(raw, "appointment_id")
+    lines = distinct_lines(raw.select("appointment_id", "gender", "age", "scholarship"), "appointment_id")
     seg = segment_of(F.col("gender"), F.col("age"), F.col("scholarship"))
-    return lines.select("appointment_id", seg.alias("segment")).withColumn(
-        "acquisition_channel", channel_of(F.col("segment"), F.col("appointment_id"), seed)
+    drawn = lines.select("appointment_id", seg.alias("segment"), H.uniform(seed, "channel", F.col("appointment_id")).alias("__u"))
+    return drawn.select(
+        "appointment_id", "segment", channel_of_draw(F.col("__u"), F.col("segment")).alias("acquisition_channel")
     )
 
 
 def revenue_pricing(raw: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    lines = distinct_lines(raw, "appointment_id")
+    lines = distinct_lines(raw.select("appointment_id", "patient_id", "no_show", "age"), "appointment_id")
     aid = F.col("appointment_id")
-    out = lines.select(
+    staged = lines.select(
+        "appointment_id", "patient_id", "no_show",
+        hash_bucket(F.col("patient_id")).alias("__bucket"),
+        H.uniform(seed, "treatment", aid).alias("__u"),
+        bands.age_group(F.col("age")).alias("__group"),
+    )
+    out = staged.select(
         "appointment_id",
         "no_show",
-        clinic_tier_of(clinic_of(F.col("patient_id"))).alias("clinic_tier"),
-        treatment_of(F.col("age"), aid, seed).alias("treatment_id"),
+        clinic_tier_of(clinic_of_bucket(F.col("__bucket"), F.col("patient_id"))).alias("clinic_tier"),
+        treatment_of_draw(F.col("__u"), F.col("__group")).alias("treatment_id"),
     ).withColumn("base_price", base_price_of(F.col("treatment_id")).cast("int"))
     return out.select(
         "appointment_id", "clinic_tier", "treatment_id", "base_price",
@@ -233,14 +279,14 @@ def revenue_pricing(raw: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
 
 
 def satisfaction_draw(raw: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    lines = distinct_lines(raw, "appointment_id")
-    return lines.select(
-        "appointment_id", satisfaction_of(F.col("no_show"), F.col("appointment_id"), seed).alias("satisfaction_score")
+    lines = distinct_lines(raw.select("appointment_id", "no_show"), "appointment_id").select(
+        "appointment_id", "no_show", H.uniform(seed, "satisfaction", F.col("appointment_id")).alias("__u")
     )
+    return lines.select("appointment_id", satisfaction_of_draw(F.col("no_show"), F.col("__u")).alias("satisfaction_score"))
 
 
 def synthetic_identity(raw: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    lines = distinct_lines(raw, "appointment_id")
+    lines = raw.select("appointment_id").distinct()
     ident = identity_of(F.col("appointment_id"), seed)
     return lines.select("appointment_id", *[v.alias(k) for k, v in ident.items()])
 

@@ -8,6 +8,7 @@ count once; text columns are cleaned leniently by :func:`clean_enriched`.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,35 +44,45 @@ FACT_COLUMNS = (
 )
 
 ROLLUP_ATTRIBUTES = ("first_name", "last_name", "email", "gender", "age", "clinic_id", "acquisition_channel")
+ROLLUP_SOURCE_COLUMNS = (
+    "patient_id", "source_line", *ROLLUP_ATTRIBUTES, "appointment_day", "no_show",
+    "revenue_usd", "satisfaction_score", "treatment_category",
+)
+FUNNEL_SOURCE_COLUMNS = (
+    "appointment_day", "clinic_id", "clinic_tier", "acquisition_channel", "is_first_visit", "no_show", "revenue_usd",
+)
+
+
+_TYPED = {
+    "appointment_day": lambda: C.parse_utc("appointment_day"),
+    "scheduled_day": lambda: C.parse_utc("scheduled_day"),
+    "no_show": lambda: C.no_show_flag("no_show"),
+    "is_first_visit": lambda: C.bool_as_int("is_first_visit"),
+    "revenue_usd": lambda: C.money_value("revenue_usd"),
+    "satisfaction_score": lambda: C.numeric_text("satisfaction_score"),
+    "booking_lead_days": lambda: C.whole_days_value("booking_lead_days"),
+}
 
 
-def clean_enriched(enriched: DataFrame) -> DataFrame:
+def clean_enriched(enriched: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Distinct lines of the enriched export with the text columns typed.
 
     appointment_day / scheduled_day become UTC timestamps (junk is NULL);
     no_show becomes 1 for exactly 'Yes' else 0; is_first_visit 1/0 (NULL kept);
     revenue_usd a double (junk 0); satisfaction_score a double (junk NULL);
-    booking_lead_days an int truncated toward zero (junk 0).  Other columns
-    are kept as they are.
+    booking_lead_days an int truncated toward zero (junk 0).  Only ``columns``
+    (default: all) are kept; they are selected before copies are dropped, so
+    the de-duplicating shuffle carries no unused column.
     """
     require_columns(enriched, ENRICHED_COLUMNS, "appointments_enriched")
-    lines = distinct_lines(enriched, "appointment_id")
-    return lines.withColumns(
-        {
-            "appointment_day": C.parse_utc("appointment_day"),
-            "scheduled_day": C.parse_utc("scheduled_day"),
-            "no_show": C.no_show_flag("no_show"),
-            "is_first_visit": C.bool_as_int("is_first_visit"),
-            "revenue_usd": C.money_value("revenue_usd"),
-            "satisfaction_score": C.numeric_text("satisfaction_score"),
-            "booking_lead_days": C.whole_days_value("booking_lead_days"),
-        }
-    )
+    keep = list(enriched.columns if columns is None else dict.fromkeys(["appointment_id", *columns]))
+    lines = distinct_lines(enriched.select(*keep), "appointment_id")
+    return lines.withColumns({c: f() for c, f in _TYPED.items() if c in keep})
 
 
 def clean_types(enriched: DataFrame) -> DataFrame:
     """The shared typed columns of every distinct enriched line."""
-    return clean_enriched(enriched).select(*CLEAN_TYPES_COLUMNS)
+    return clean_enriched(enriched, CLEAN_TYPES_COLUMNS).select(*CLEAN_TYPES_COLUMNS)
 
 
 def band_columns(age: Column, lead_days: Column) -> dict[str, Column]:
@@ -86,7 +97,8 @@ def fact_appointments(enriched: DataFrame, clinics: DataFrame) -> DataFrame:
     unknown extra columns are not carried.  Rent comes from the clinic list by
     exact clinic_id (NULL when the list has no rent column).
     """
-    lines = clean_enriched(enriched).where(F.col("appointment_day").isNotNull())
+    source = [c for c in FACT_COLUMNS if c in ENRICHED_COLUMNS]
+    lines = clean_enriched(enriched, source).where(F.col("appointment_day").isNotNull())
     lines = lines.withColumn("age", C.clamp_low("age", 0))
     lines = lines.withColumns(calendar.date_parts(F.col("appointment_day")))
     lines = lines.withColumns(band_columns(F.col("age"), F.col("booking_lead_days")))
@@ -100,7 +112,7 @@ def fact_appointments(enriched: DataFrame, clinics: DataFrame) -> DataFrame:
 
 def bands_of_lines(enriched: DataFrame) -> DataFrame:
     """Cleaned age and lead days of each distinct line with their BI bands."""
-    lines = clean_enriched(enriched).withColumn("age", C.clamp_low("age", 0))
+    lines = clean_enriched(enriched, ["age", "booking_lead_days"]).withColumn("age", C.clamp_low("age", 0))
     return lines.select(
         "appointment_id",
         "age",
@@ -112,7 +124,8 @@ def bands_of_lines(enriched: DataFrame) -> DataFrame:
 
 def date_parts_of_raw(raw: DataFrame) -> DataFrame:
     """The eight calendar columns of every distinct raw line whose visit day parses."""
-    lines = distinct_lines(raw, "appointment_id").withColumn("_ts", C.parse_utc("appointment_day"))
+    lines = distinct_lines(raw.select("appointment_id", "appointment_day"), "appointment_id")
+    lines = lines.withColumn("_ts", C.parse_utc("appointment_day"))
     lines = lines.where(F.col("_ts").isNotNull())
     parts = calendar.date_parts(F.col("_ts"))
     return lines.select("appointment_id", *[v.alias(k) for k, v in parts.items()])
@@ -127,7 +140,7 @@ def patient_rollup(enriched: DataFrame) -> DataFrame:
     table.  One ``groupBy`` with partial aggregation, so a patient holding a
     large share of the lines does not overload one task.
     """
-    lines = clean_enriched(enriched)
+    lines = clean_enriched(enriched, ROLLUP_SOURCE_COLUMNS)
     reference_day = lines.agg(F.max("appointment_day").alias("__reference_day"))
     attended = F.col("no_show") == 0
     per_patient = (
@@ -251,7 +264,7 @@ def funnel_measures(attended: Column, first_visit: Column, revenue: Column) -> l
 def monthly_funnel(enriched: DataFrame) -> DataFrame:
     """Bookings, first visits, attendance, no-shows, revenue and rates per
     month, clinic, tier and channel; cells with a NULL key part are left out."""
-    lines = clean_enriched(enriched)
+    lines = clean_enriched(enriched, FUNNEL_SOURCE_COLUMNS)
     ts = F.col("appointment_day")
     lines = lines.withColumns(
         {

@@ -49,12 +49,14 @@ def split_clean_and_quarantine(spark: SparkSession, raw: DataFrame, out_dir: str
 
 def duplicate_line_report(raw: DataFrame, key: str = "appointment_id") -> DataFrame:
     """Ids delivered more than once: copies, whether all copies are identical, distinct lines."""
+    # Ids seen once are the vast majority; drop them with a narrow aggregate
+    # before the wide comparison of whole rows.
+    repeated = raw.groupBy(key).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
+    rows = raw.join(repeated.select(key), key, "left_semi")
     whole_row = F.struct(*[F.col(c) for c in raw.columns])
-    out = raw.groupBy(key).agg(
+    out = rows.groupBy(key).agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct(whole_row).alias("__variants"),
         F.count_distinct("source_line").alias("distinct_lines"),
     )
-    return out.where(F.col("copies") >= 2).select(
-        key, "copies", (F.col("__variants") == 1).alias("identical"), "distinct_lines"
-    )
+    return out.select(key, "copies", (F.col("__variants") == 1).alias("identical"), "distinct_lines")

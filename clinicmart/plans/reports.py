@@ -164,7 +164,7 @@ def tier_by_clinic(patients: DataFrame) -> DataFrame:
 
 def revenue_by_clinic(enriched: DataFrame) -> DataFrame:
     """Total revenue and appointments per clinic over distinct lines, largest first."""
-    lines = clean_enriched(enriched).where(F.col("clinic_id").isNotNull())
+    lines = clean_enriched(enriched, ["clinic_id", "revenue_usd"]).where(F.col("clinic_id").isNotNull())
     out = lines.groupBy("clinic_id").agg(
         C.money_total(F.col("revenue_usd")).alias("revenue_usd"), F.count(F.lit(1)).alias("appointments")
     )
@@ -198,7 +198,7 @@ def enrichment_kpis(enriched: DataFrame) -> DataFrame:
 
 def category_mix(enriched: DataFrame, column: str) -> DataFrame:
     """Distinct appointments per value of ``column`` with shares, largest first."""
-    lines = distinct_lines(enriched, "appointment_id").where(F.col(column).isNotNull())
+    lines = distinct_lines(enriched.select("appointment_id", column), "appointment_id").where(F.col(column).isNotNull())
     return share_report(lines, column, "appointments").select(column, "appointments", "pct")
 
 
@@ -218,7 +218,8 @@ def district_name(c: Column) -> Column:
 
 
 def district_no_show_rates(raw: DataFrame) -> DataFrame:
-    lines = distinct_lines(raw, "appointment_id").withColumn("district", district_name(F.col("neighbourhood")))
+    lines = distinct_lines(raw.select("appointment_id", "patient_id", "neighbourhood", "no_show"), "appointment_id")
+    lines = lines.withColumn("district", district_name(F.col("neighbourhood")))
     out = lines.groupBy("district").agg(
         F.count(F.lit(1)).alias("appointments"),
         F.count_if(F.col("no_show") == "Yes").alias("no_shows"),
@@ -230,7 +231,9 @@ def district_no_show_rates(raw: DataFrame) -> DataFrame:
 
 def revenue_to_rent(enriched: DataFrame, clinics: DataFrame) -> DataFrame:
     """Monthly revenue of each clinic against its monthly rent."""
-    lines = clean_enriched(enriched).where(F.col("clinic_id").isNotNull() & F.col("appointment_day").isNotNull())
+    lines = clean_enriched(enriched, ["clinic_id", "appointment_day", "revenue_usd"]).where(
+        F.col("clinic_id").isNotNull() & F.col("appointment_day").isNotNull()
+    )
     monthly = lines.groupBy("clinic_id", calendar.month_label(F.col("appointment_day")).alias("yearmonth")).agg(
         C.money_total(F.col("revenue_usd")).alias("revenue_usd")
     )
@@ -266,7 +269,8 @@ def funnel_full_grid(enriched: DataFrame, clinics: DataFrame) -> DataFrame:
     """The monthly funnel over the full grid; empty cells show zero activity."""
     from clinicmart.plans.marts import funnel_measures
 
-    lines = clean_enriched(enriched).withColumn("yearmonth", calendar.month_label(F.col("appointment_day")))
+    source = ["appointment_day", "clinic_id", "acquisition_channel", "is_first_visit", "no_show", "revenue_usd"]
+    lines = clean_enriched(enriched, source).withColumn("yearmonth", calendar.month_label(F.col("appointment_day")))
     keys = ("yearmonth", "clinic_id", "acquisition_channel")
     cells = lines.groupBy(*keys).agg(
         *funnel_measures(F.col("no_show") == 0, F.col("is_first_visit"), F.col("revenue_usd"))

@@ -15,11 +15,19 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Generated methods above this many bytes of bytecode are not JIT-compiled by
+# HotSpot and run interpreted; Spark then evaluates such a stage without
+# whole-stage code generation instead, which is much faster.
+HUGE_METHOD_LIMIT = 8000
+
+
 def utc_session(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC and enable adaptive execution."""
+    """Job settings: UTC session time zone, adaptive execution with skew-join
+    splitting, and the code-generation size limit above."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    spark.conf.set("spark.sql.codegen.hugeMethodLimit", str(HUGE_METHOD_LIMIT))
     return spark
 
 
