@@ -82,3 +82,28 @@ def rank_and_bin(
         .withColumn(out, quartile_of_rank(F.col("__rank"), F.col("n"), quarters, single))
         .drop("__rank", "n")
     )
+
+
+def prefix_max_before(df: DataFrame, order: str, value: str, out: str, num_partitions: int | None = None) -> DataFrame:
+    """Add ``out``: the largest ``value`` among rows with a smaller ``order``.
+
+    ``order`` must be unique.  Rows are range-partitioned on ``order`` and
+    materialised; each partition's maximum (one small row per partition)
+    gives the maximum of all earlier partitions, and a running maximum inside
+    each partition finishes the job, so no task sees more than its slice.
+    """
+    spark = df.sparkSession
+    if num_partitions is None:
+        num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = materialize(df.repartitionByRange(num_partitions, F.col(order)).withColumn(_PID, F.spark_partition_id()))
+    part_max = parts.groupBy(_PID).agg(F.max(value).alias("__pmax"))
+    earlier = part_max.select(
+        _PID, F.max("__pmax").over(Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)).alias("__earlier")
+    )
+    running = F.max(value).over(Window.partitionBy(_PID).orderBy(order).rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        parts.withColumn("__running", running)
+        .join(F.broadcast(earlier), _PID)
+        .withColumn(out, F.greatest(F.col("__earlier"), F.col("__running")))
+        .drop(_PID, "__earlier", "__running")
+    )

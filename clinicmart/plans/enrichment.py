@@ -153,11 +153,13 @@ def identity_of(appointment_id: Column, seed: int) -> dict[str, Column]:
     return {"first_name": _pick(K.FIRST_NAMES, i_first), "last_name": _pick(K.LAST_NAMES, i_last), "email": email}
 
 
-def enrich(raw: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+def enrich(raw: DataFrame, seed: int = DEFAULT_SEED, first_lines: DataFrame | None = None) -> DataFrame:
     """All raw columns unchanged, then the 14 enrichment columns.
 
     Keeps every line, copies included; copies get equal values because every
-    draw is keyed on (seed, appointment_id).
+    draw is keyed on (seed, appointment_id).  ``first_lines`` (patient_id,
+    source_line) names each patient's first line when it is known from outside
+    this input (an incremental run); by default it is found in ``raw``.
     """
     require_columns(raw, RAW_COLUMNS, "appointments_raw")
     aid = F.col("appointment_id")
@@ -185,7 +187,14 @@ def enrich(raw: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
             "__price": base_price_of(F.col("__treatment")),
         }
     )
-    flagged = flag_first_in_order(base, "patient_id", "source_line", flag="__first")
+    if first_lines is None:
+        flagged = flag_first_in_order(base, "patient_id", "source_line", flag="__first")
+    else:
+        marks = first_lines.select(
+            F.col("patient_id").alias("__fp"), F.col("source_line").alias("__fl"), F.lit(True).alias("__mark")
+        )
+        cond = F.col("patient_id").eqNullSafe(F.col("__fp")) & (F.col("source_line") == F.col("__fl"))
+        flagged = base.join(marks, cond, "left").withColumn("__first", F.coalesce(F.col("__mark"), F.lit(False)))
     ident = identity_of(aid, seed)
     return flagged.select(
         *[F.col(c) for c in raw.columns],
