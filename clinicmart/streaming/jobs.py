@@ -309,7 +309,7 @@ def stream_dim_patients(
 
 # --- late lines ----------------------------------------------------------------------
 
-_MAX_SCHEMA = StructType.fromDDL("max_day timestamp")
+_MAX_SCHEMA = "max_day timestamp"
 
 
 def stream_late_lines(
@@ -326,7 +326,7 @@ def stream_late_lines(
     max_dir = f"{out_dir}/max_seen"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        prev = _read_version(spark, max_dir, batch_id - 1, _MAX_SCHEMA).agg(F.max("max_day").alias("__prev"))
+        prev = _read_version(spark, max_dir, batch_id - 1, StructType.fromDDL(_MAX_SCHEMA)).agg(F.max("max_day").alias("__prev"))
         prev_max = prev.first()["__prev"]
         earlier = F.lit(prev_max).cast("timestamp") if prev_max is not None else None
         judged = lateness.judge_lines(batch, earlier, allowed_days).cache()
