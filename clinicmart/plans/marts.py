@@ -287,3 +287,21 @@ def monthly_funnel(enriched: DataFrame) -> DataFrame:
         }
     )
     return agg.orderBy("yearmonth", "clinic_id", "acquisition_channel")
+
+
+def revenue_rank(enriched: DataFrame) -> DataFrame:
+    """Every distinct appointment ranked 1..n by revenue across the whole table,
+    ties split by appointment_id (exact, without a single-partition window)."""
+    from clinicmart.operators.ranking import global_rank
+
+    lines = clean_enriched(enriched, ["revenue_usd"]).select("appointment_id", "revenue_usd")
+    ranked, _ = global_rank(lines, "revenue_usd", "appointment_id", rank_col="rank_asc")
+    return ranked.select("appointment_id", "revenue_usd", "rank_asc")
+
+
+def revenue_quartile(enriched: DataFrame) -> DataFrame:
+    """Every distinct appointment scored 1-4 by the quartile of its revenue rank."""
+    lines = clean_enriched(enriched, ["revenue_usd"]).select("appointment_id", "revenue_usd")
+    return rank_and_bin(lines, "revenue_usd", "appointment_id", "quartile").select(
+        "appointment_id", "revenue_usd", "quartile"
+    )

@@ -84,6 +84,14 @@ def monthly_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.monthly_funnel(_enriched(spark, data_dir))
 
 
+def global_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.revenue_rank(_enriched(spark, data_dir))
+
+
+def quantile_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.revenue_quartile(_enriched(spark, data_dir))
+
+
 # --- enrichment ---------------------------------------------------------------
 
 
