@@ -248,6 +248,20 @@ def revenue_to_rent(enriched: DataFrame, clinics: DataFrame) -> DataFrame:
     )
 
 
+def daily_attendance(lines: DataFrame) -> DataFrame:
+    """Booked, attended and missed appointments per visit date and clinic."""
+    clean = clean_enriched(lines, ["appointment_day", "clinic_id", "no_show"])
+    clean = clean.where(F.col("appointment_day").isNotNull() & F.col("clinic_id").isNotNull())
+    out = clean.groupBy(F.to_date("appointment_day").alias("visit_date"), "clinic_id").agg(
+        F.count(F.lit(1)).alias("booked"), F.sum("no_show").cast("bigint").alias("no_shows")
+    )
+    out = out.withColumn("attended", F.col("booked") - F.col("no_shows"))
+    return out.select(
+        "visit_date", "clinic_id", "booked", "attended", "no_shows",
+        C.percent(F.col("attended"), F.col("booked")).alias("show_up_rate_pct"),
+    )
+
+
 # --- grids ----------------------------------------------------------------------
 
 

@@ -300,3 +300,13 @@ def fact_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     enriched = _enriched(spark, data_dir)
     mid = enriched.agg(F.percentile_approx("source_line", 0.5)).first()[0]
     return jobs.fact_incremental_refresh(spark, enriched, _clinics(spark, data_dir), int(mid or 0), batches=3)
+
+
+def late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    from clinicmart.plans import lateness
+
+    return lateness.late_lines(_raw(spark, data_dir))
+
+
+def daily_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.daily_attendance(_enriched(spark, data_dir))

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from clinicmart.functions import calendar
 from clinicmart.functions import cleaning as C
 from clinicmart.plans import enrichment, lateness, marts, retention
+from clinicmart.plans.reports import daily_attendance
 from clinicmart.session import utc_session
 
 # Keeps streaming de-duplication state off the JVM heap, so it can grow with the data.
@@ -152,20 +153,6 @@ def stream_monthly_funnel(
     return latest_output(spark, out_dir)
 
 
-def daily_attendance(lines: DataFrame) -> DataFrame:
-    """Booked, attended and missed appointments per visit date and clinic."""
-    clean = marts.clean_enriched(lines, ["appointment_day", "clinic_id", "no_show"])
-    clean = clean.where(F.col("appointment_day").isNotNull() & F.col("clinic_id").isNotNull())
-    out = clean.groupBy(F.to_date("appointment_day").alias("visit_date"), "clinic_id").agg(
-        F.count(F.lit(1)).alias("booked"), F.sum("no_show").cast("bigint").alias("no_shows")
-    )
-    out = out.withColumn("attended", F.col("booked") - F.col("no_shows"))
-    return out.select(
-        "visit_date", "clinic_id", "booked", "attended", "no_shows",
-        C.percent(F.col("attended"), F.col("booked")).alias("show_up_rate_pct"),
-    )
-
-
 def stream_daily_attendance(
     spark: SparkSession, landing_dir: str, schema: StructType, out_dir: str, checkpoint: str,
     trigger: dict | None = None, files_per_batch: int | None = 1,
