@@ -98,13 +98,15 @@ CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
     "quote": '"',
-    "emptyValue": "",
-    "nullValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "encoding": "UTF-8",
 }
+# On write NULL is an unquoted empty field and an empty text a quoted one ("").
+# On read an unquoted empty field yields this marker, which is read as NULL,
+# while a quoted empty field stays an empty text.
+_CSV_NULL_MARKER = "\u0000"
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -116,7 +118,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     writer = df.write.mode("overwrite")
     for k, v in CSV_OPTIONS.items():
         writer = writer.option(k, v)
-    writer.option("quoteAll", "false").csv(path)
+    writer.option("nullValue", "").option("emptyValue", '""').csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -124,4 +126,4 @@ def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     reader = spark.read.schema(schema).option("mode", "FAILFAST").option("multiLine", "true")
     for k, v in CSV_OPTIONS.items():
         reader = reader.option(k, v)
-    return reader.csv(path)
+    return reader.option("nullValue", _CSV_NULL_MARKER).option("emptyValue", "").csv(path)
