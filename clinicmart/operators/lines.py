@@ -16,9 +16,20 @@ from pyspark.sql import functions as F
 
 
 def distinct_lines(df: DataFrame, key: str | Sequence[str] = "appointment_id") -> DataFrame:
-    """One row per key value; copies are exact, so any copy is kept."""
+    """One row per line.
+
+    The export delivers a repeated line as an exact copy (same key, same
+    values), so dropping repeated whole rows of the selected columns leaves one
+    row per key.  This runs as a hash aggregate on the row itself, with
+    map-side combining, instead of a sort-based ``first()`` per column.
+    Callers select the columns they need first.  On a stream, the key is kept
+    in Spark's streaming de-duplication state instead.
+    """
     keys = [key] if isinstance(key, str) else list(key)
-    return df.dropDuplicates(keys)
+    missing = [k for k in keys if k not in df.columns]
+    if missing:
+        raise ValueError(f"key columns not selected: {missing}")
+    return df.dropDuplicates(keys) if df.isStreaming else df.distinct()
 
 
 def flag_first_in_order(

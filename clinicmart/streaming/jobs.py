@@ -200,7 +200,7 @@ def stream_cohort_retention(
         cohorts.write.mode("overwrite").parquet(_version(cohort_dir, batch_id))
         active.write.mode("overwrite").parquet(_version(active_dir, batch_id))
         cohorts = spark.read.parquet(_version(cohort_dir, batch_id)).where(F.col("__cohort").isNotNull())
-        active = spark.read.parquet(_version(active_dir, batch_id)).withColumn("no_show", F.lit(0))
+        active = spark.read.parquet(_version(active_dir, batch_id)).withColumn("has_attended", F.lit(True))
         retention.retention_cells(active, cohorts).write.mode("overwrite").parquet(_version(cells_dir, batch_id))
 
     _foreach(open_stream(spark, landing_dir, schema, files_per_batch), process, checkpoint, trigger)
