@@ -18,6 +18,7 @@ from clinicmart.functions import cleaning as C
 from clinicmart.operators.joins import lookup_join
 from clinicmart.operators.lines import distinct_lines, first_non_null
 from clinicmart.operators.ranking import rank_and_bin
+from clinicmart.session import materialize
 from clinicmart.sources.tables import (
     CLINIC_OPTIONAL,
     CLINIC_REQUIRED,
@@ -187,9 +188,10 @@ def score_rfm(
     score is reversed (5 - bin), so recent patients score high.
     """
     columns = patients.columns
-    # Each rank pass materialises its own range-partitioned rows, so the
-    # roll-up is computed once, inside the first pass.
-    scored = rank_and_bin(patients, recency, key, "__r_bin")
+    # Materialised once: range partitioning samples its input before the
+    # shuffle, so an unmaterialised roll-up would be computed twice per pass.
+    scored = materialize(patients)
+    scored = rank_and_bin(scored, recency, key, "__r_bin")
     scored = rank_and_bin(scored, frequency, key, "f_score")
     scored = rank_and_bin(scored, monetary, key, "m_score")
     scored = scored.withColumn("r_score", (F.lit(5) - F.col("__r_bin")).cast("int"))

@@ -61,6 +61,11 @@ def run_folder(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint: writes ``df`` to the checkpoint folder and cuts lineage."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` as a Parquet table below the checkpoint folder and read it back.
+
+    Cuts lineage in one job (a reliable RDD checkpoint computes its input
+    twice unless cached), and the written table survives lost executors.
+    """
+    path = run_folder(df.sparkSession, "stage")
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
