@@ -9,7 +9,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clinicmart.plans import analytics, enrichment, jobs, marts, quality, reports, retention
 from clinicmart.session import utc_session
@@ -295,13 +294,6 @@ def no_show_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored
 
 
-def fact_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fact built from the first half of the file, then brought up to date in three runs."""
-    enriched = _enriched(spark, data_dir)
-    mid = enriched.agg(F.percentile_approx("source_line", 0.5)).first()[0]
-    return jobs.fact_incremental_refresh(spark, enriched, _clinics(spark, data_dir), int(mid or 0), batches=3)
-
-
 def late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     from clinicmart.plans import lateness
 

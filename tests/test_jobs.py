@@ -1,15 +1,13 @@
 """Writing jobs, profiles, approximate analyses and late lines on the small tables."""
 
 import datetime as dt
-import os
 import tempfile
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from clinicmart import queries
-from clinicmart.plans import jobs, lateness, marts, reports
+from clinicmart.plans import jobs, lateness, marts
 from clinicmart.sources.tables import read_table
 
 from helpers import duckdb_result
