@@ -127,3 +127,23 @@ def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     for k, v in CSV_OPTIONS.items():
         reader = reader.option(k, v)
     return reader.option("nullValue", _CSV_NULL_MARKER).option("emptyValue", "").csv(path)
+
+
+def with_file_order(df: DataFrame, order_col: str = "source_line") -> DataFrame:
+    """Add an order column that follows the files' line order, for exports
+    that carry no line number.
+
+    Orders by file path, then the split's byte offset inside the file, then
+    the row's position inside its split (the lower bits of
+    ``monotonically_increasing_id``), so the numbering follows file order over
+    any number of splits.  Must be applied directly to a file scan.
+    """
+    position = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    return df.withColumn(
+        order_col,
+        F.struct(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("block"),
+            position.alias("row"),
+        ),
+    )

@@ -180,3 +180,27 @@ def test_table_manifest_counts_everything(spark, sf_small):
     got = {r.table_name: r.row_count for r in queries.table_manifest(spark, sf_small).collect()}
     assert got["appointments_raw"] == read_table(spark, sf_small, "appointments_raw").count()
     assert len(got) == 7
+
+
+def test_file_order_follows_lines_over_splits(spark):
+    from clinicmart.sources.tables import with_file_order
+
+    folder = tempfile.mkdtemp(prefix="order-")
+    rows = spark.range(0, 20000).selectExpr("id AS line", "uuid() AS pad")
+    rows.coalesce(1).write.mode("overwrite").option("parquet.block.size", 64 * 1024).parquet(folder)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(64 * 1024))
+    try:
+        df = with_file_order(spark.read.parquet(folder))
+        assert df.rdd.getNumPartitions() > 1
+        lines = [r.line for r in df.orderBy("source_line").select("line").collect()]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert lines == list(range(20000))
+
+
+def test_command_line_runs_a_job(spark, sf_tiny):
+    from clinicmart.__main__ import main
+
+    out = tempfile.mkdtemp(prefix="cli-") + "/funnel"
+    main(["monthly_funnel", sf_tiny, out])
+    assert spark.read.parquet(out).count() == queries.monthly_funnel(spark, sf_tiny).count()
