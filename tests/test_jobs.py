@@ -204,3 +204,26 @@ def test_command_line_runs_a_job(spark, sf_tiny):
     out = tempfile.mkdtemp(prefix="cli-") + "/funnel"
     main(["monthly_funnel", sf_tiny, out])
     assert spark.read.parquet(out).count() == queries.monthly_funnel(spark, sf_tiny).count()
+
+
+def test_revenue_quantiles_rank_error(spark, sf_small):
+    from clinicmart.plans.marts import clean_enriched
+
+    enriched = read_table(spark, sf_small, "appointments_enriched")
+    got = {r.clinic_id: r for r in queries.approx_revenue_quantiles(spark, sf_small).collect()}
+    lines = clean_enriched(enriched, ["clinic_id", "revenue_usd"]).where("clinic_id IS NOT NULL AND revenue_usd > 0")
+    values = {}
+    for r in lines.select("clinic_id", "revenue_usd").collect():
+        values.setdefault(r.clinic_id, []).append(r.revenue_usd)
+    for clinic, vals in values.items():
+        vals.sort()
+        n = len(vals)
+        assert got[clinic].lines == n
+        prev = float("-inf")
+        for q, col in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75"), (0.9, "p90")):
+            v = getattr(got[clinic], col)
+            assert v in vals and v >= prev
+            prev = v
+            below = sum(1 for x in vals if x < v) / n
+            upto = sum(1 for x in vals if x <= v) / n
+            assert below - 0.01 <= q <= upto + 0.01
