@@ -189,11 +189,14 @@ def score_rfm(
     """
     columns = patients.columns
     # Materialised once: range partitioning samples its input before the
-    # shuffle, so an unmaterialised roll-up would be computed twice per pass.
-    scored = materialize(patients)
-    scored = rank_and_bin(scored, recency, key, "__r_bin")
-    scored = rank_and_bin(scored, frequency, key, "f_score")
-    scored = rank_and_bin(scored, monetary, key, "m_score")
+    # shuffle, so an unmaterialised roll-up would be computed again per pass.
+    base = materialize(patients)
+    # Each measure is ranked in a narrow pass (key and measure only); the three
+    # bins are then joined back on the key, so the wide rows move once.
+    scored = base
+    for measure, out in ((recency, "__r_bin"), (frequency, "f_score"), (monetary, "m_score")):
+        bins = rank_and_bin(base.select(key, measure), measure, key, out).select(key, out)
+        scored = scored.join(bins, key)
     scored = scored.withColumn("r_score", (F.lit(5) - F.col("__r_bin")).cast("int"))
     total = F.col("r_score") + F.col("f_score") + F.col("m_score")
     return scored.select(
