@@ -48,6 +48,12 @@ ROLLUP_SOURCE_COLUMNS = (
     "patient_id", "source_line", *ROLLUP_ATTRIBUTES, "appointment_day", "no_show",
     "revenue_usd", "satisfaction_score", "treatment_category",
 )
+MART_SOURCE_COLUMNS = tuple(
+    dict.fromkeys(
+        [c for c in FACT_COLUMNS if c in ENRICHED_COLUMNS]
+        + ["first_name", "last_name", "email"]
+    )
+)
 FUNNEL_SOURCE_COLUMNS = (
     "appointment_day", "clinic_id", "clinic_tier", "acquisition_channel", "is_first_visit", "no_show", "revenue_usd",
 )
@@ -64,7 +70,9 @@ _TYPED = {
 }
 
 
-def clean_enriched(enriched: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def clean_enriched(
+    enriched: DataFrame, columns: Sequence[str] | None = None, deduplicated: bool = False
+) -> DataFrame:
     """Distinct lines of the enriched export with the text columns typed.
 
     appointment_day / scheduled_day become UTC timestamps (junk is NULL);
@@ -72,11 +80,15 @@ def clean_enriched(enriched: DataFrame, columns: Sequence[str] | None = None) ->
     revenue_usd a double (junk 0); satisfaction_score a double (junk NULL);
     booking_lead_days an int truncated toward zero (junk 0).  Only ``columns``
     (default: all) are kept; they are selected before copies are dropped, so
-    the de-duplicating shuffle carries no unused column.
+    the de-duplicating shuffle carries no unused column.  ``deduplicated``
+    says the input already holds one row per line (a shared, materialised
+    de-duplication), which skips that shuffle.
     """
-    require_columns(enriched, ENRICHED_COLUMNS, "appointments_enriched")
     keep = list(enriched.columns if columns is None else dict.fromkeys(["appointment_id", *columns]))
-    lines = distinct_lines(enriched.select(*keep), "appointment_id")
+    require_columns(enriched, ENRICHED_COLUMNS if columns is None else keep, "appointments_enriched")
+    lines = enriched.select(*keep)
+    if not deduplicated:
+        lines = distinct_lines(lines, "appointment_id")
     return lines.withColumns({c: f() for c, f in _TYPED.items() if c in keep})
 
 
@@ -89,7 +101,7 @@ def band_columns(age: Column, lead_days: Column) -> dict[str, Column]:
     return {"lead_time_bucket": bands.lead_time_bucket(lead_days), "age_band": bands.age_band(age)}
 
 
-def fact_appointments(enriched: DataFrame, clinics: DataFrame) -> DataFrame:
+def fact_appointments(enriched: DataFrame, clinics: DataFrame, deduplicated: bool = False) -> DataFrame:
     """One row per distinct appointment with typed values, calendar parts,
     lead and age bands and the clinic's monthly rent.
 
@@ -98,7 +110,7 @@ def fact_appointments(enriched: DataFrame, clinics: DataFrame) -> DataFrame:
     exact clinic_id (NULL when the list has no rent column).
     """
     source = [c for c in FACT_COLUMNS if c in ENRICHED_COLUMNS]
-    lines = clean_enriched(enriched, source).where(F.col("appointment_day").isNotNull())
+    lines = clean_enriched(enriched, source, deduplicated).where(F.col("appointment_day").isNotNull())
     lines = lines.withColumn("age", C.clamp_low("age", 0))
     lines = lines.withColumns(calendar.date_parts(F.col("appointment_day")))
     lines = lines.withColumns(band_columns(F.col("age"), F.col("booking_lead_days")))
@@ -131,7 +143,7 @@ def date_parts_of_raw(raw: DataFrame) -> DataFrame:
     return lines.select("appointment_id", *[v.alias(k) for k, v in parts.items()])
 
 
-def patient_rollup(enriched: DataFrame) -> DataFrame:
+def patient_rollup(enriched: DataFrame, deduplicated: bool = False) -> DataFrame:
     """One row per patient: first-seen attributes, counts, spend, satisfaction,
     treatment variety, recency and tenure.
 
@@ -140,7 +152,7 @@ def patient_rollup(enriched: DataFrame) -> DataFrame:
     table.  One ``groupBy`` with partial aggregation, so a patient holding a
     large share of the lines does not overload one task.
     """
-    lines = clean_enriched(enriched, ROLLUP_SOURCE_COLUMNS)
+    lines = clean_enriched(enriched, ROLLUP_SOURCE_COLUMNS, deduplicated)
     reference_day = lines.agg(F.max("appointment_day").alias("__reference_day"))
     attended = F.col("no_show") == 0
     per_patient = (
@@ -205,9 +217,9 @@ def score_rfm(
     )
 
 
-def dim_patients(enriched: DataFrame) -> DataFrame:
+def dim_patients(enriched: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Patient roll-up plus RFM quartile scores and a value tier."""
-    return score_rfm(patient_rollup(enriched))
+    return score_rfm(patient_rollup(enriched, deduplicated))
 
 
 def tier_order(tier: Column) -> Column:
@@ -266,10 +278,10 @@ def funnel_measures(attended: Column, first_visit: Column, revenue: Column) -> l
     ]
 
 
-def monthly_funnel(enriched: DataFrame) -> DataFrame:
+def monthly_funnel(enriched: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Bookings, first visits, attendance, no-shows, revenue and rates per
     month, clinic, tier and channel; cells with a NULL key part are left out."""
-    lines = clean_enriched(enriched, FUNNEL_SOURCE_COLUMNS)
+    lines = clean_enriched(enriched, FUNNEL_SOURCE_COLUMNS, deduplicated)
     ts = F.col("appointment_day")
     lines = lines.withColumns(
         {

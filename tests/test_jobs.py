@@ -58,6 +58,9 @@ def test_star_schema_build_counts(spark, sf_small):
     assert got["fact_appointments"][0] == queries.fact_appointments(spark, sf_small).count()
     again = {r.table_name: (r.row_count, r.column_count) for r in jobs.star_schema_build(spark, sf_small, out_dir, as_of=dt.date(2025, 1, 1)).collect()}
     assert again == got
+    for table, job in (("fact_appointments", queries.fact_appointments), ("dim_patients", queries.dim_patients),
+                       ("agg_monthly_funnel", queries.monthly_funnel), ("agg_cohort_retention", queries.cohort_retention)):
+        assert _rows(spark.read.parquet(f"{out_dir}/{table}")) == _rows(job(spark, sf_small)), table
 
 
 def test_star_schema_build_names_missing_inputs(spark):
