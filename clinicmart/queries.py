@@ -11,7 +11,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from clinicmart.plans import analytics, enrichment, jobs, marts, quality, reports, retention
-from clinicmart.session import utc_session
+from clinicmart.operators.lines import distinct_lines
+from clinicmart.session import materialize, utc_session
 from clinicmart.sources.tables import read_table
 
 # Fixed run date for clinic ages, so that reruns give the same dimension.
@@ -183,9 +184,13 @@ def table_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mart_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    # The three marts share one materialised de-duplication of the lines.
     enriched = _enriched(spark, data_dir)
-    fact = marts.fact_appointments(enriched, _clinics(spark, data_dir))
-    return reports.mart_kpis(fact, marts.dim_patients(enriched), marts.monthly_funnel(enriched))
+    lines = materialize(distinct_lines(enriched.select(*marts.MART_SOURCE_COLUMNS), "appointment_id"))
+    fact = marts.fact_appointments(lines, _clinics(spark, data_dir), deduplicated=True)
+    return reports.mart_kpis(
+        fact, marts.dim_patients(lines, deduplicated=True), marts.monthly_funnel(lines, deduplicated=True)
+    )
 
 
 def tier_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
