@@ -2,7 +2,7 @@
 
 A line is late when its visit day is more than the allowed lateness before
 the latest visit day among lines earlier in the file.  Copies of a line are
-judged once; lines whose visit day does not parse are never late.
+assessed once; lines whose visit day does not parse are never late.
 """
 
 from __future__ import annotations
@@ -25,23 +25,23 @@ def late_rule(day: Column, max_seen: Column, allowed_days: int) -> Column:
     )
 
 
-def judge_lines(lines: DataFrame, earlier_max: Column | None = None, allowed_days: int = ALLOWED_LATENESS_DAYS) -> DataFrame:
+def assess_lines(lines: DataFrame, earlier_max: Column | None = None, allowed_days: int = ALLOWED_LATENESS_DAYS) -> DataFrame:
     """Distinct lines with parsed visit day, the latest earlier visit day and a late flag.
 
     ``earlier_max`` optionally carries the latest visit day of lines before this
     set (from earlier stream batches).
     """
     typed = distinct_lines(lines, "source_line").withColumn("__day", C.parse_utc("appointment_day"))
-    judged = prefix_max_before(typed, "source_line", "__day", "max_seen_day")
+    assessed = prefix_max_before(typed, "source_line", "__day", "max_seen_day")
     if earlier_max is not None:
-        judged = judged.withColumn("max_seen_day", F.greatest(F.col("max_seen_day"), earlier_max))
-    return judged.withColumn("__late", late_rule(F.col("__day"), F.col("max_seen_day"), allowed_days))
+        assessed = assessed.withColumn("max_seen_day", F.greatest(F.col("max_seen_day"), earlier_max))
+    return assessed.withColumn("__late", late_rule(F.col("__day"), F.col("max_seen_day"), allowed_days))
 
 
 def late_lines(raw: DataFrame, allowed_days: int = ALLOWED_LATENESS_DAYS) -> DataFrame:
     """One row per late distinct line with how many whole days late it is."""
-    judged = judge_lines(raw, allowed_days=allowed_days).where("__late")
-    return judged.select(
+    assessed = assess_lines(raw, allowed_days=allowed_days).where("__late")
+    return assessed.select(
         "source_line", "appointment_id", F.col("__day").alias("appointment_day"), "max_seen_day",
         calendar.floor_days_between(F.col("max_seen_day"), F.col("__day")).alias("days_late"),
     )

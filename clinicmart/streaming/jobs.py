@@ -316,19 +316,19 @@ def stream_late_lines(
         prev = _read_version(spark, max_dir, batch_id - 1, StructType.fromDDL(_MAX_SCHEMA)).agg(F.max("max_day").alias("__prev"))
         prev_max = prev.first()["__prev"]
         earlier = F.lit(prev_max).cast("timestamp") if prev_max is not None else None
-        judged = lateness.judge_lines(batch, earlier, allowed_days).cache()
-        late = judged.where("__late").select(
+        assessed = lateness.assess_lines(batch, earlier, allowed_days).cache()
+        late = assessed.where("__late").select(
             "source_line", "appointment_id", F.col("__day").alias("appointment_day"), "max_seen_day",
             calendar.floor_days_between(F.col("max_seen_day"), F.col("__day")).alias("days_late"),
         )
         late.write.mode("overwrite").parquet(f"{out_dir}/late/batch={batch_id}")
-        judged.where(~F.col("__late")).drop("__day", "__late", "max_seen_day").write.mode("overwrite").parquet(
+        assessed.where(~F.col("__late")).drop("__day", "__late", "max_seen_day").write.mode("overwrite").parquet(
             f"{out_dir}/on_time/batch={batch_id}"
         )
-        judged.agg(F.max("__day").alias("max_day")).unionByName(prev.select(F.col("__prev").alias("max_day"))).agg(
+        assessed.agg(F.max("__day").alias("max_day")).unionByName(prev.select(F.col("__prev").alias("max_day"))).agg(
             F.max("max_day").alias("max_day")
         ).write.mode("overwrite").parquet(_version(max_dir, batch_id))
-        judged.unpersist()
+        assessed.unpersist()
 
     _foreach(open_stream(spark, landing_dir, schema, files_per_batch), process, checkpoint, trigger)
     return spark.read.parquet(f"{out_dir}/late").drop("batch")
