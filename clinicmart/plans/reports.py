@@ -356,3 +356,38 @@ def clinic_visit_mix(visits: DataFrame) -> DataFrame:
 
 def patient_channel_mix(roster: DataFrame) -> DataFrame:
     return share_report(roster, "acquisition_channel", "patients").select("acquisition_channel", "patients", "pct")
+
+
+def clinic_utilisation(fact: DataFrame, clinics: DataFrame) -> DataFrame:
+    """Attended visits per treatment chair and rent per attended visit, per clinic and month.
+
+    Over fact rows with a clinic; chairs and rent come from the clinic list by
+    exact clinic_id (NULL when absent), and the ratios are NULL without a
+    positive divisor.
+    """
+    rows = fact.where(F.col("clinic_id").isNotNull())
+    monthly = rows.groupBy("clinic_id", F.col("appt_yearmonth").alias("yearmonth")).agg(
+        F.count(F.lit(1)).alias("appointments"),
+        F.count_if(F.col("no_show") == 0).alias("attended"),
+    )
+    info = clinics.select(
+        "clinic_id", F.col("capacity_chairs").cast("int").alias("capacity_chairs"),
+        F.col("monthly_rent_usd").cast("int").alias("monthly_rent_usd"),
+    )
+    out = monthly.join(checked_broadcast(info), "clinic_id", "left")
+    return out.select(
+        "clinic_id", "yearmonth", "appointments", "attended", "capacity_chairs",
+        F.when(F.col("capacity_chairs") > 0, F.col("attended") / F.col("capacity_chairs")).alias("attended_per_chair"),
+        F.when(F.col("attended") > 0, F.col("monthly_rent_usd") / F.col("attended")).alias("rent_per_attended_visit"),
+    ).orderBy("clinic_id", "yearmonth")
+
+
+def treatment_revenue_mix(fact: DataFrame) -> DataFrame:
+    """Revenue, attended visits and revenue share per treatment category and clinic tier."""
+    rows = fact.where(F.col("treatment_category").isNotNull() & F.col("clinic_tier").isNotNull())
+    out = rows.groupBy("treatment_category", "clinic_tier").agg(
+        C.money_total(F.col("revenue_usd")).alias("revenue_usd"),
+        F.count_if(F.col("no_show") == 0).alias("attended"),
+    )
+    share = C.percent(F.col("revenue_usd"), F.sum("revenue_usd").over(_whole()))
+    return out.withColumn("revenue_pct", share).orderBy(F.desc("revenue_usd"), "treatment_category", "clinic_tier")

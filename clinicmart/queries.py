@@ -307,3 +307,11 @@ def late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.daily_attendance(_enriched(spark, data_dir))
+
+
+def clinic_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.clinic_utilisation(fact_appointments(spark, data_dir), _clinics(spark, data_dir))
+
+
+def treatment_revenue_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.treatment_revenue_mix(fact_appointments(spark, data_dir))
