@@ -35,10 +35,9 @@ def open_stream(spark: SparkSession, landing_dir: str, schema: StructType, files
 
 
 def _prepare(spark: SparkSession) -> None:
+    """Job settings, plus the RocksDB state store unless the session names one."""
     utc_session(spark)
-    if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) or "HDFS" in spark.conf.get(
-        "spark.sql.streaming.stateStore.providerClass", ""
-    ):
+    if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
 
 
