@@ -107,3 +107,18 @@ def prefix_max_before(df: DataFrame, order: str, value: str, out: str, num_parti
         .withColumn(out, F.greatest(F.col("__earlier"), F.col("__running")))
         .drop(_PID, "__earlier", "__running")
     )
+
+
+def ordered_keys(
+    df: DataFrame, entity: str, order: str, prefix: str, width: int, key_col: str = "key", first_col: str = "first_order"
+) -> DataFrame:
+    """Gap-free readable keys (prefix + zero-padded number) for each ``entity``,
+    numbered by its smallest ``order`` (ties by the entity itself).
+
+    Numbers wider than ``width`` keep all their digits.  One row per non-NULL
+    entity: a partially aggregated ``groupBy`` then an exact global rank.
+    """
+    firsts = df.where(F.col(entity).isNotNull()).groupBy(entity).agg(F.min(order).alias(first_col))
+    ranked, _ = global_rank(firsts, first_col, entity, rank_col="__n")
+    key = F.concat(F.lit(prefix), F.format_string(f"%0{width}d", F.col("__n")))
+    return ranked.select(entity, key.alias(key_col), first_col)

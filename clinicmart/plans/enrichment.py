@@ -16,7 +16,7 @@ from clinicmart.functions import bands, calendar
 from clinicmart.functions import cleaning as C
 from clinicmart.functions import hashing as H
 from clinicmart.operators.lines import distinct_lines, flag_first_in_order
-from clinicmart.operators.ranking import global_rank
+from clinicmart.operators.ranking import ordered_keys
 from clinicmart.plans import catalog as K
 from clinicmart.sources.tables import RAW_COLUMNS, require_columns
 
@@ -305,11 +305,4 @@ def surrogate_keys(raw: DataFrame, prefix: str = "P", width: int = 5) -> DataFra
 
     Numbers wider than ``width`` keep all their digits.
     """
-    firsts = (
-        raw.where(F.col("patient_id").isNotNull())
-        .groupBy("patient_id")
-        .agg(F.min("source_line").alias("first_line"))
-    )
-    ranked, _ = global_rank(firsts, "first_line", "patient_id", rank_col="__n")
-    key = F.concat(F.lit(prefix), F.format_string(f"%0{width}d", F.col("__n")))
-    return ranked.select("patient_id", key.alias("patient_key"), "first_line")
+    return ordered_keys(raw, "patient_id", "source_line", prefix, width, key_col="patient_key", first_col="first_line")

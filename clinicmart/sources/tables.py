@@ -109,13 +109,15 @@ CSV_OPTIONS = {
 _CSV_NULL_MARKER = "\u0000"
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write ``df`` as a CSV folder with a header, replacing earlier output.
 
     NULL becomes an empty field and an empty text a quoted empty field, so both
     read back as they were; inner quotes are doubled; spaces are kept.
+    ``single_file`` funnels the rows through one task to get one part file;
+    use it only for small outputs such as dimensions and aggregates.
     """
-    writer = df.write.mode("overwrite")
+    writer = (df.coalesce(1) if single_file else df).write.mode("overwrite")
     for k, v in CSV_OPTIONS.items():
         writer = writer.option(k, v)
     writer.option("nullValue", "").option("emptyValue", '""').csv(path)

@@ -174,3 +174,15 @@ def test_dim_clinics_order_and_years(spark):
     assert [r.clinic_id for r in out] == ["C01", "C02", "C03", "C06", "C07"]
     assert [r.years_open for r in out] == [None, 9.8, 5.0, None, -1.0]
     assert [r.tier_label for r in out] == ["Premium", "Premium", "Standard", "Premium", "Ultra premium"]
+
+
+def test_ordered_keys_keep_wide_numbers(spark):
+    from clinicmart.operators.ranking import ordered_keys
+
+    rows = [(f"v{i}", 1000 - i) for i in range(120)] + [("v0", 5), (None, 0)]
+    df = spark.createDataFrame(rows, "visit string, line long")
+    got = {r.visit: (r.key, r.first_order) for r in ordered_keys(df, "visit", "line", "V", 2).collect()}
+    assert got["v0"] == ("V01", 5)
+    assert got["v119"] == ("V02", 881)
+    assert got["v1"] == ("V120", 999)
+    assert len(got) == 120
