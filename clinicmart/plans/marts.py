@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -205,9 +206,17 @@ def score_rfm(
     base = materialize(patients)
     # Each measure is ranked in a narrow pass (key and measure only); the three
     # bins are then joined back on the key, so the wide rows move once.
+    # The three passes are independent jobs and are submitted concurrently.
+    passes = ((recency, "__r_bin"), (frequency, "f_score"), (monetary, "m_score"))
+
+    def rank_pass(spec: tuple[str, str]) -> DataFrame:
+        measure, out = spec
+        return rank_and_bin(base.select(key, measure), measure, key, out).select(key, out)
+
+    with ThreadPoolExecutor(max_workers=len(passes)) as pool:
+        all_bins = list(pool.map(rank_pass, passes))
     scored = base
-    for measure, out in ((recency, "__r_bin"), (frequency, "f_score"), (monetary, "m_score")):
-        bins = rank_and_bin(base.select(key, measure), measure, key, out).select(key, out)
+    for bins in all_bins:
         scored = scored.join(bins, key)
     scored = scored.withColumn("r_score", (F.lit(5) - F.col("__r_bin")).cast("int"))
     total = F.col("r_score") + F.col("f_score") + F.col("m_score")

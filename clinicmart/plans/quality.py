@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,8 +41,13 @@ def split_clean_and_quarantine(spark: SparkSession, raw: DataFrame, out_dir: str
     """Write passing lines to ``clean`` and failing lines with reasons to ``quarantine``."""
     out_dir = out_dir or run_folder(spark, "quarantine")
     checked = with_reasons(raw)
-    checked.where(F.size("reasons") == 0).drop("reasons").write.mode("overwrite").parquet(f"{out_dir}/clean")
-    checked.where(F.size("reasons") > 0).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    outputs = {
+        "clean": checked.where(F.size("reasons") == 0).drop("reasons"),
+        "quarantine": checked.where(F.size("reasons") > 0),
+    }
+    # Both outputs are written by concurrent jobs.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        list(pool.map(lambda item: item[1].write.mode("overwrite").parquet(f"{out_dir}/{item[0]}"), outputs.items()))
     return {
         "clean": spark.read.parquet(f"{out_dir}/clean"),
         "quarantine": spark.read.parquet(f"{out_dir}/quarantine"),
