@@ -35,8 +35,14 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``data_dir`` (Parquet), trimming column names."""
-    return strip_column_names(spark.read.parquet(table_path(data_dir, name)))
+    """Read table ``name`` from ``data_dir`` (Parquet), trimming column names.
+
+    Raises ``FileNotFoundError`` naming the table when it is missing.
+    """
+    try:
+        return strip_column_names(spark.read.parquet(table_path(data_dir, name)))
+    except AnalysisException as err:
+        raise FileNotFoundError(f"missing input table {name} in {data_dir}") from err
 
 
 def read_tables(spark: SparkSession, data_dir: str, names: Sequence[str]) -> dict[str, DataFrame]:
@@ -45,7 +51,7 @@ def read_tables(spark: SparkSession, data_dir: str, names: Sequence[str]) -> dic
     for name in names:
         try:
             found[name] = read_table(spark, data_dir, name)
-        except AnalysisException:
+        except FileNotFoundError:
             missing.append(name)
     if missing:
         raise FileNotFoundError(f"missing input tables in {data_dir}: {', '.join(missing)}")

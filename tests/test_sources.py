@@ -50,3 +50,11 @@ def test_enrichment_job_fails_without_input(spark):
 
     with pytest.raises(FileNotFoundError):
         read_export_folder(spark, tempfile.mkdtemp(prefix="no-export-"))
+
+
+def test_enrichment_job_names_missing_input(spark):
+    from clinicmart import queries
+
+    with pytest.raises(FileNotFoundError) as err:
+        queries.enrichment_job(spark, tempfile.mkdtemp(prefix="no-raw-"))
+    assert "appointments_raw" in str(err.value)
