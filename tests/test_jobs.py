@@ -230,3 +230,18 @@ def test_revenue_quantiles_rank_error(spark, sf_small):
             below = sum(1 for x in vals if x < v) / n
             upto = sum(1 for x in vals if x <= v) / n
             assert below - 0.01 <= q <= upto + 0.01
+
+
+def test_approx_rfm_scores_properties(spark, sf_small):
+    out = queries.approx_rfm_scores(spark, sf_small)
+    rows = out.collect()
+    assert len(rows) == queries.patient_rollup(spark, sf_small).count()
+    for r in rows:
+        assert 1 <= r.r_score <= 4 and 1 <= r.f_score <= 4 and 1 <= r.m_score <= 4
+        assert r.rfm_score == r.r_score + r.f_score + r.m_score
+    by_monetary = {}
+    for r in rows:
+        by_monetary.setdefault(r.monetary, set()).add(r.m_score)
+    assert all(len(scores) == 1 for scores in by_monetary.values())
+    lower, higher = min(rows, key=lambda r: r.monetary), max(rows, key=lambda r: r.monetary)
+    assert lower.m_score <= higher.m_score
