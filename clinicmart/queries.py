@@ -6,7 +6,6 @@ points a scheduler or notebook calls; the logic lives in ``clinicmart.plans``.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,8 +14,8 @@ from clinicmart.operators.lines import distinct_lines
 from clinicmart.session import materialize, utc_session
 from clinicmart.sources.tables import read_table
 
-# Fixed run date for clinic ages, so that reruns give the same dimension.
-DEFAULT_AS_OF = dt.date(2025, 1, 1)
+# Clinic ages are measured to the run date (the session's current date, UTC).
+DEFAULT_AS_OF = None
 
 
 def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
