@@ -120,11 +120,13 @@ def stream_enrichment(
         seen = _read_version(spark, state_dir, batch_id - 1, _FIRSTS_SCHEMA)
         mins = batch.groupBy("patient_id").agg(F.min("source_line").alias("source_line"))
         new = mins.join(seen.select(F.col("patient_id").alias("__p")), F.col("patient_id").eqNullSafe(F.col("__p")), "left_anti")
-        new = new.cache()
-        enriched = enrichment.enrich(batch, seed, first_lines=new)
+        state = seen.unionByName(new).cache()
+        # Flag against the whole state, so a copy of a first line that arrives
+        # in a later batch is flagged like the original.
+        enriched = enrichment.enrich(batch, seed, first_lines=state)
         enriched.write.mode("overwrite").parquet(f"{lines_dir}/batch={batch_id}")
-        seen.unionByName(new).write.mode("overwrite").parquet(_version(state_dir, batch_id))
-        new.unpersist()
+        state.write.mode("overwrite").parquet(_version(state_dir, batch_id))
+        state.unpersist()
 
     _foreach(open_stream(spark, landing_dir, schema, files_per_batch), process, checkpoint, trigger)
     return spark.read.parquet(lines_dir).drop("batch")

@@ -63,3 +63,20 @@ def test_late_lines_stream_matches_batch(spark, sf_tiny):
         raw.where((F.col("source_line") >= lo) & (F.col("source_line") < hi)).coalesce(1).write.mode("append").parquet(landing)
     late = jobs.stream_late_lines(spark, landing, raw.schema, f"{base}/out", f"{base}/ck")
     assert _rows(late) == _rows(lateness.late_lines(raw))
+
+
+def test_enrichment_stream_flags_late_copies_of_first_lines(spark, sf_tiny):
+    from clinicmart.plans import enrichment
+
+    raw = read_table(spark, sf_tiny, "appointments_raw")
+    base = tempfile.mkdtemp(prefix="stream-")
+    landing = f"{base}/landing"
+    n = raw.agg(F.max("source_line")).first()[0] + 1
+    raw.where(F.col("source_line") < n // 2).coalesce(1).write.mode("append").parquet(landing)
+    jobs.stream_enrichment(spark, landing, raw.schema, f"{base}/out", f"{base}/ck")
+    # The second half arrives together with extra copies of early lines.
+    extra = raw.where(F.col("source_line") <= 20)
+    raw.where(F.col("source_line") >= n // 2).unionByName(extra).coalesce(1).write.mode("append").parquet(landing)
+    got = jobs.stream_enrichment(spark, landing, raw.schema, f"{base}/out", f"{base}/ck")
+    expected = enrichment.enrich(raw.unionByName(extra))
+    assert _rows(got.select(*expected.columns)) == _rows(expected)
