@@ -1,15 +1,14 @@
 """Session settings and shared scratch space for the jobs.
 
 All calendar logic is defined in UTC, so every job pins the session time zone.
-Jobs that must cut lineage (exact table-wide ranks) or that write tables use
-the folder named by ``spark.checkpoint.dir``; that folder must be shared
-storage on a cluster.  Only a local-mode session without that setting gets a
-private temporary folder.
+Jobs that cut lineage (exact table-wide ranks) or that write tables use the
+folder named by ``spark.checkpoint.dir``, or the session's warehouse folder
+where that setting is absent.  On a cluster both are shared storage, so what
+is written there survives the loss of an executor.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,41 +30,47 @@ def utc_session(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, registering it with the context.
+def scratch_root(spark: SparkSession) -> str:
+    """The shared folder for intermediate tables and outputs without a path."""
+    return (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.sql.warehouse.dir")
+    ).rstrip("/")
 
-    Reads ``spark.checkpoint.dir``.  Where it is unset, a local-mode session
-    gets a fresh temporary folder; a cluster session raises, because a
-    machine-local folder would not survive the loss of an executor.
-    """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "set spark.checkpoint.dir to a shared folder; exact ranks and "
-                "job outputs are written there"
-            )
-        configured = tempfile.mkdtemp(prefix="clinicmart-ckpt-")
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+
+def _hadoop_path(spark: SparkSession, path: str):
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()), where
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
-    """A fresh, unique folder below the checkpoint directory for one run."""
-    base = checkpoint_dir(spark).rstrip("/")
-    return f"{base}/clinicmart-{name}-{uuid.uuid4().hex[:12]}"
+    """The name of a fresh, unique folder in the shared scratch space for one run."""
+    return f"{scratch_root(spark)}/clinicmart-{name}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` as a Parquet table below the checkpoint folder and read it back.
+    """Write ``df`` as a Parquet table in the scratch space and read it back.
 
     Cuts lineage in one job (a reliable RDD checkpoint computes its input
-    twice unless cached), and the written table survives lost executors.
+    twice unless cached), and the written table survives lost executors.  The
+    table is removed when the application ends, or earlier by :func:`release`.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, "stage")
+    df.write.parquet(path)
+    files, where = _hadoop_path(spark, path)
+    files.deleteOnExit(where)
+    stage = spark.read.schema(df.schema).parquet(path)
+    stage._stage_folder = path
+    return stage
+
+
+def release(stage: DataFrame) -> None:
+    """Remove the table behind a frame that :func:`materialize` returned.
+
+    Call it once nothing that is still to run reads the frame.
     """
-    path = run_folder(df.sparkSession, "stage")
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    path = stage.__dict__.pop("_stage_folder")
+    files, where = _hadoop_path(stage.sparkSession, path)
+    files.delete(where, True)
