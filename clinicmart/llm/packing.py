@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinicmart.llm.tokens import word_tokenizer, words_with_leading_space
+from clinicmart.llm.tokens import LEADING_SPACE, word_tokenizer
 from clinicmart.session import materialize
 
 # Remainders of one shard; an index of so many fits a task at any corpus size.
@@ -98,7 +98,7 @@ def pack_documents(
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "row", "ids", "term", "docs"]
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, frequency, ids = word_tokenizer(tokenizer_file, words_with_leading_space), None, None
+        tokenizer, frequency, ids = word_tokenizer(tokenizer_file, LEADING_SPACE), None, None
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part, rows = batch.slice(at, 500), []

@@ -5,15 +5,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clinicmart.llm import exact_dedup as exact
-from clinicmart.llm import packing, token_files
+from clinicmart.llm import language, packing, quality, token_files
 from clinicmart.sources.tables import read_table
 
 TOKENIZER_FOLDER = os.environ.get("TOKENIZER_DIR", "")
 
 
+def held_out(doc_id: str = "doc_id") -> Column:
+    """The quarter of all documents that models don't learn from."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 4 == 2, F.lit(False))
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which document stays of each group with equal texts."""
     return exact.exact_duplicates(read_table(spark, data_dir, "documents"))
@@ -27,3 +33,18 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizers: str = TOKEN
 def token_file_index(spark: SparkSession, data_dir: str, tokenizers: str = TOKENIZER_FOLDER) -> DataFrame:
     """Writes the corpus as seekable token files and lists what they hold."""
     return token_files.tokenized_corpus(read_table(spark, data_dir, "documents"), f"{tokenizers}/word_bpe_49k.json")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is of good quality."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    weights = quality.train_quality_model(quality.labelled_sample(docs, labels.where(~held_out()), "quality"))
+    scores = quality.quality_scores(docs, weights)
+    return scores.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document."""
+    docs = read_table(spark, data_dir, "documents")
+    found = language.languages(docs, language.train_centroids(docs.where(~held_out())))
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "rejected")

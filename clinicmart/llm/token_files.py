@@ -23,7 +23,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clinicmart.llm.tokens import word_tokenizer, words_without_space
+from clinicmart.llm.tokens import DROPPED_SPACE, word_tokenizer
 from clinicmart.session import materialize, run_folder
 
 SKIPPABLE_MAGIC, SEEKABLE_MAGIC, CHECKSUM_FLAG = 0x184D2A5E, 0x8F92EAB1, 0x80
@@ -124,7 +124,7 @@ def write_token_files(
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out, path, total, ids = None, f"{folder}/tokens-{uuid.uuid4().hex}.zst", 0, None
-        tokenizer = word_tokenizer(tokenizer_file, words_without_space)
+        tokenizer = word_tokenizer(tokenizer_file, DROPPED_SPACE)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)

@@ -2,58 +2,86 @@
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 
 # Words whose ids a Python worker keeps; beyond that it starts anew.
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 1_500_000
+# Unseen words that are encoded as one text.
+JOINED_WORDS = 256
 
 _LOOSE_SPACE = re.compile(r"\0| (?!\S)")
 
 
-def words_with_leading_space(text: str) -> list[str]:
-    """Cuts before each single space, for byte-level vocabularies that join a
-    space to the word after it.  A text where white space follows a space stays whole."""
+class Words(NamedTuple):
+    """How a vocabulary treats words: ``cut`` splits a text where its tokenizer
+    never joins, so the ids of a text are those of its words in a row;
+    ``between`` is put between words that are encoded together and has one id."""
+
+    cut: Callable[[str], list[str]]
+    between: str
+
+
+def _cut_before_spaces(text: str) -> list[str]:
     return [text] if _LOOSE_SPACE.search(text) else text.replace(" ", "\0 ").split("\0")
 
 
-def words_without_space(text: str) -> list[str]:
-    """Cuts at spaces and line ends, for vocabularies that drop white space."""
+def _cut_at_spaces(text: str) -> list[str]:
     return text.replace("\n", " ").split(" ")
 
 
-class WordTokenizer:
-    """Encodes texts with a file of the ``tokenizers`` library, unseen words only.
+# Byte-level vocabularies join a space to the word after it.  A text where
+# white space follows a space stays whole.
+LEADING_SPACE = Words(_cut_before_spaces, "\n")
+# Others drop white space and keep each digit apart.
+DROPPED_SPACE = Words(_cut_at_spaces, " 0 ")
 
-    ``cut`` splits a text where the tokenizer itself never joins, so the ids of
-    a text are those of its words in a row.
-    """
 
-    def __init__(self, path: str, cut: Callable[[str], list[str]]):
+class WordTokenizer:
+    """Encodes texts with a file of the ``tokenizers`` library, unseen words only."""
+
+    def __init__(self, path: str, words: Words):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a Spark task has one core
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.cut, self.kept = Tokenizer.from_file(path), cut, {}
+        self.tokenizer, self.words, self.kept = Tokenizer.from_file(path), words, {}
         self.tokenizer.encode_special_tokens = True
+        (self.between_id,) = self.tokenizer.encode(words.between, add_special_tokens=False).ids
+
+    def _learn(self, new: set[str]) -> None:
+        mark = self.words.between.strip(" ")
+        plain = [w for w in new if len(w) > 1 and w.isprintable() and " " not in w[1:] and mark not in w]
+        for at in range(0, len(plain), JOINED_WORDS):
+            some = plain[at : at + JOINED_WORDS]
+            text = self.words.between.join([*some, ""])
+            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+            ends = np.flatnonzero(ids == self.between_id).tolist()
+            if len(ends) == len(some):
+                ids = ids.tobytes()
+                self.kept.update((w, ids[4 * a + 4 : 4 * b]) for w, a, b in zip(some, [-1, *ends], ends))
+        rest = list(new - self.kept.keys())
+        for word, found in zip(rest, self.tokenizer.encode_batch(rest, add_special_tokens=False)):
+            self.kept[word] = np.array(found.ids, "<u4").tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         if len(self.kept) > KEPT_WORDS:
             self.kept = {}
-        cut = [self.cut(text) for text in texts]
-        new = list(set().union(*cut) - self.kept.keys())
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.kept[word] = np.array(found.ids, "<u4").tobytes()
+        cut = [self.words.cut(text) for text in texts]
+        self._learn(set().union(*cut) - self.kept.keys())
         return [b"".join(map(self.kept.__getitem__, words)) for words in cut]
 
 
 _loaded: dict[tuple, WordTokenizer] = {}
 
 
-def word_tokenizer(path: str, cut: Callable[[str], list[str]]) -> WordTokenizer:
+def word_tokenizer(path: str, words: Words) -> WordTokenizer:
     """This process's tokenizer for a file; Spark reuses its Python workers."""
-    key = path, cut.__name__
+    key = path, words.between
     if key not in _loaded:
-        _loaded[key] = WordTokenizer(path, cut)
+        _loaded[key] = WordTokenizer(path, words)
     return _loaded[key]
