@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicmart.llm import exact_dedup as exact
-from clinicmart.llm import language, packing, quality, token_files
+from clinicmart.llm import decontamination, language, line_runs, packing, quality, repeats, simhash, token_files
 from clinicmart.sources.tables import read_table
 
 TOKENIZER_FOLDER = os.environ.get("TOKENIZER_DIR", "")
@@ -48,3 +48,24 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     found = language.languages(docs, language.train_centroids(docs.where(~held_out())))
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that differ in a few words."""
+    return simhash.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark passages in the corpus, also where some words were changed."""
+    return decontamination.benchmark_overlaps(*(read_table(spark, data_dir, t) for t in ("documents", "benchmark")))
+
+
+def repeated_line_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without runs of lines that occur earlier."""
+    kept = line_runs.without_repeated_runs(read_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_lines", "n_removed", "n_runs", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages that occur earlier."""
+    return repeats.without_repeats(read_table(spark, data_dir, "documents")).drop("kept")
