@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicmart.llm import exact_dedup as exact
-from clinicmart.llm import decontamination, language, line_runs, packing, quality, repeats, simhash, token_files
+from clinicmart.llm import decontamination, language, line_runs, packing, personal_data, quality, repeats, simhash, token_files
 from clinicmart.sources.tables import read_table
 
 TOKENIZER_FOLDER = os.environ.get("TOKENIZER_DIR", "")
@@ -69,3 +69,15 @@ def repeated_line_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without passages that occur earlier."""
     return repeats.without_repeats(read_table(spark, data_dir, "documents")).drop("kept")
+
+
+def personal_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds addresses and numbers of persons."""
+    found = personal_data.personal_data(read_table(spark, data_dir, "documents"))
+    return found.select(
+        "doc_id",
+        *personal_data.counts_by_kind("base"),
+        F.sha2(personal_data.span_list(F.col("base")), 256).alias("base_sha256"),
+        personal_data.span_list(F.concat("base", "learned")).alias("spans"),
+        F.size("learned").alias("n_learned"),
+    )
