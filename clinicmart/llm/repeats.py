@@ -57,10 +57,15 @@ def anchors(content: np.ndarray, bounds: np.ndarray, shortest: int = SHORTEST) -
     return at, hashes[at], around
 
 
-def maximal_repeats(texts: list[bytes], shortest: int = SHORTEST) -> Iterator[tuple[int, list[tuple[int, int]]]]:
+def maximal_repeats(
+    texts: list[bytes], shortest: int = SHORTEST, starts: list[tuple[int, int]] | None = None
+) -> Iterator[tuple[int, list[tuple[int, int]]]]:
     """Length and all occurrences (text, place) of strings that occur more than
-    once and become rarer when extended on either side."""
-    suffixes = sorted((t[s:], k, s) for k, t in enumerate(texts) for s in range(len(t) - shortest + 1))
+    once and become rarer when extended on either side, longer ones before those
+    they begin with.  ``starts`` limits the places that are looked at."""
+    if starts is None:
+        starts = [(k, s) for k, t in enumerate(texts) for s in range(len(t) - shortest + 1)]
+    suffixes = sorted((texts[k][s:], k, s) for k, s in starts)
     common = [shared_prefix(a[0], b[0]) for a, b in zip(suffixes, suffixes[1:])]
     stack: list[tuple[int, int]] = []
     for at, length in enumerate([*common, 0]):
@@ -120,28 +125,44 @@ def _surroundings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         rows = []
         for doc_id, text, places in zip(*(c.to_pylist() for c in batch.columns)):
-            rows += [(p["anchor"], doc_id, max(0, p["at"] - reach), text[max(0, p["at"] - reach) : p["at"] + SHORTEST]) for p in places]
+            rows += [(p["anchor"], doc_id, p["at"], text[max(0, p["at"] - reach) : p["at"] + SHORTEST]) for p in places]
         columns = zip(*rows) if rows else [[]] * 4
         kinds = [pa.int64()] * 3 + [pa.binary()]
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["anchor", "doc_id", "begin", "bytes"])
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["anchor", "doc_id", "at", "bytes"])
 
 
-def _later_occurrences(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def spans(group: list[tuple]) -> Iterator[tuple[int, int, int]]:
-        for length, places in maximal_repeats([g[3] for g in group]):
-            found = sorted((group[k][1], group[k][2] + s) for k, s in places)
-            yield from ((doc_id, at, at + length) for doc_id, at in found if (doc_id, at) != found[0])
+def later_spans(group: list[tuple[int, int, bytes]]) -> Iterator[tuple[int, int, int]]:
+    """Repeated ranges from places (document, anchor, bytes around it) that share an anchor.
+
+    Equal windows hold the anchor at equal places, so a suffix array over one
+    distance from the anchor at a time finds them all.
+    """
+    texts, reach = [g[2] for g in group], SHORTEST - ANCHOR
+    begins = [max(0, at - reach) for _, at, _ in group]
+    ends = [0] * len(group)
+    for distance in range(reach, -1, -1):
+        starts = [(k, g[1] - distance - begins[k]) for k, g in enumerate(group)]
+        starts = [(k, s) for k, s in starts if 0 <= s <= len(texts[k]) - SHORTEST]
+        for length, places in maximal_repeats(texts, SHORTEST, starts):
+            found = sorted((group[k][0], begins[k] + s, k) for k, s in places)
+            for doc_id, at, k in found:
+                # Distances shrink, so what ends no later than an earlier range lies in it.
+                if (doc_id, at) != found[0][:2] and at + length > ends[k]:
+                    ends[k] = at + length
+                    yield doc_id, at, at + length
 
-    group, rows = [], []
+
+def _later_occurrences(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    group, anchor, rows = [], None, []
     for batch in batches:
         for row in zip(*(c.to_pylist() for c in batch.columns)):
-            if group and group[0][0] != row[0]:
-                rows += spans(group)
-                group = []
-            group.append(row)
+            if anchor != row[0]:
+                rows += later_spans(group)
+                group, anchor = [], row[0]
+            group.append(row[1:])
         yield _span_batch(rows)
         rows = []
-    yield _span_batch(list(spans(group)))
+    yield _span_batch(list(later_spans(group)))
 
 
 def _span_batch(rows: list[tuple[int, int, int]]) -> pa.RecordBatch:
@@ -168,9 +189,9 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     places = found.where("not copy").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "at")).alias("places"))
     differing = (
         texts.join(places, "doc_id")
-        .mapInArrow(_surroundings, "anchor long, doc_id long, begin long, bytes binary")
+        .mapInArrow(_surroundings, "anchor long, doc_id long, at long, bytes binary")
         .repartition("anchor")
-        .sortWithinPartitions("anchor", "doc_id", "begin")
+        .sortWithinPartitions("anchor", "doc_id", "at")
         .mapInArrow(_later_occurrences, "doc_id long, begin long, end long")
     )
     return copies.unionAll(differing)
