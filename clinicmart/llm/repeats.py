@@ -135,12 +135,14 @@ def later_spans(group: list[tuple[int, int, bytes]]) -> Iterator[tuple[int, int,
     """Repeated ranges from places (document, anchor, bytes around it) that share an anchor.
 
     Equal windows hold the anchor at equal places, so a suffix array over one
-    distance from the anchor at a time finds them all.
+    distance from the anchor at a time finds them all.  A maximal repeat begins
+    where two places stop agreeing to the left; no other distance is looked at.
     """
     texts, reach = [g[2] for g in group], SHORTEST - ANCHOR
     begins = [max(0, at - reach) for _, at, _ in group]
     ends = [0] * len(group)
-    for distance in range(reach, -1, -1):
+    before = sorted(g[2][: g[1] - begin][::-1] for g, begin in zip(group, begins))
+    for distance in sorted({shared_prefix(a, b) for a, b in zip(before, before[1:])}, reverse=True):
         starts = [(k, g[1] - distance - begins[k]) for k, g in enumerate(group)]
         starts = [(k, s) for k, s in starts if 0 <= s <= len(texts[k]) - SHORTEST]
         for length, places in maximal_repeats(texts, SHORTEST, starts):
