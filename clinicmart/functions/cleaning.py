@@ -24,12 +24,15 @@ def col_of(c: str | Column) -> Column:
 
 
 def parse_utc(c: str | Column) -> Column:
-    """Timestamp from ``yyyy-MM-ddTHH:mm:ssZ`` text; anything else is NULL.
+    """Timestamp from ``yyyy-MM-ddTHH:mm:ssZ`` text; other text is NULL.
 
+    A column that already holds timestamps, as typed exports do, stays as it is.
     Interpreted in the session time zone, which the jobs pin to UTC.
     """
     c = col_of(c)
-    return F.when(c.rlike(ISO_UTC_PATTERN), F.try_to_timestamp(c, F.lit(ISO_UTC_FORMAT)))
+    text = c.cast("string")
+    typed = F.when(F.typeof(c).startswith("timestamp"), c.try_cast("timestamp"))
+    return typed.when(text.rlike(ISO_UTC_PATTERN), F.try_to_timestamp(text, F.lit(ISO_UTC_FORMAT)))
 
 
 def numeric_text(c: str | Column) -> Column:
@@ -86,8 +89,8 @@ def percent(part: Column, whole: Column, digits: int = 1) -> Column:
 
 
 def exact_money(c: Column) -> Column:
-    """Cast a money double to a wide decimal so that sums are exact to the cent."""
-    return c.cast(MONEY_SUM_TYPE)
+    """Money as a wide decimal, so that sums are exact to the cent; amounts beyond its range are NULL."""
+    return c.try_cast(MONEY_SUM_TYPE)
 
 
 def money_total(c: Column) -> Column:

@@ -123,7 +123,8 @@ def no_show_risk_model(raw: DataFrame, train_fraction: float = 0.8, seed: int =
 
     rows = risk_features(raw)
     bucket = F.pmod(F.xxhash64(F.lit(seed), F.col("appointment_id")), F.lit(1000))
-    rows = rows.withColumn("__held_out", bucket >= int(train_fraction * 1000))
+    # Bookings of unknown outcome can't be learned from; all of them are scored.
+    rows = rows.withColumn("__held_out", (bucket >= int(train_fraction * 1000)) | F.col("label").isNull())
     train = rows.where(~F.col("__held_out") & F.col("label").isNotNull())
     test = rows.where(F.col("__held_out"))
     model = Pipeline(

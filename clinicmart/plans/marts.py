@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from clinicmart.functions import bands, calendar
 from clinicmart.functions import cleaning as C
-from clinicmart.operators.joins import lookup_join
 from clinicmart.operators.lines import distinct_lines, first_non_null
 from clinicmart.operators.ranking import rank_and_bin
 from clinicmart.session import materialize
@@ -117,7 +116,7 @@ def fact_appointments(enriched: DataFrame, clinics: DataFrame, deduplicated: boo
     lines = lines.withColumns(band_columns(F.col("age"), F.col("booking_lead_days")))
     if "monthly_rent_usd" in clinics.columns:
         rent = clinics.select("clinic_id", F.col("monthly_rent_usd").cast("int"))
-        lines = lookup_join(lines, rent, "clinic_id")
+        lines = lines.join(rent, "clinic_id", "left")
     else:
         lines = lines.withColumn("monthly_rent_usd", F.lit(None).cast("int"))
     return lines.select(*FACT_COLUMNS)

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from clinicmart.functions import calendar
 from clinicmart.functions import cleaning as C
-from clinicmart.operators.joins import checked_broadcast
 from clinicmart.operators.lines import distinct_lines
 from clinicmart.operators.quantiles import exact_quantiles
 from clinicmart.plans.marts import clean_enriched
@@ -34,7 +33,8 @@ def _whole() -> Window:
 
 def preview(raw: DataFrame, n: int = 5) -> DataFrame:
     """The first ``n`` distinct lines in file order (source_line)."""
-    return distinct_lines(raw, "source_line").orderBy("source_line").limit(n)
+    first = raw.select("source_line").distinct().orderBy("source_line").limit(n)
+    return distinct_lines(raw.join(first, "source_line", "left_semi"), "source_line").orderBy("source_line")
 
 
 def column_profile(df: DataFrame) -> DataFrame:
@@ -239,7 +239,7 @@ def revenue_to_rent(enriched: DataFrame, clinics: DataFrame) -> DataFrame:
     )
     if "monthly_rent_usd" in clinics.columns:
         rent = clinics.select("clinic_id", F.col("monthly_rent_usd").cast("int").alias("monthly_rent_usd"))
-        monthly = monthly.join(checked_broadcast(rent), "clinic_id", "left")
+        monthly = monthly.join(rent, "clinic_id", "left")
     else:
         monthly = monthly.withColumn("monthly_rent_usd", F.lit(None).cast("int"))
     ratio = F.when(F.col("monthly_rent_usd") != 0, F.col("revenue_usd") / F.col("monthly_rent_usd"))
@@ -275,7 +275,7 @@ def month_grid(enriched: DataFrame, clinics: DataFrame) -> DataFrame:
     ).select(F.date_format("m", "yyyy-MM").alias("yearmonth"))
     clinic_ids = clinics.select("clinic_id").where(F.col("clinic_id").isNotNull()).distinct()
     channels = enriched.select("acquisition_channel").where(F.col("acquisition_channel").isNotNull()).distinct()
-    grid = months.crossJoin(checked_broadcast(clinic_ids)).crossJoin(checked_broadcast(channels))
+    grid = months.crossJoin(clinic_ids).crossJoin(channels)
     return grid.orderBy("yearmonth", "clinic_id", "acquisition_channel")
 
 
@@ -374,7 +374,7 @@ def clinic_utilisation(fact: DataFrame, clinics: DataFrame) -> DataFrame:
         "clinic_id", F.col("capacity_chairs").cast("int").alias("capacity_chairs"),
         F.col("monthly_rent_usd").cast("int").alias("monthly_rent_usd"),
     )
-    out = monthly.join(checked_broadcast(info), "clinic_id", "left")
+    out = monthly.join(info, "clinic_id", "left")
     return out.select(
         "clinic_id", "yearmonth", "appointments", "attended", "capacity_chairs",
         F.when(F.col("capacity_chairs") > 0, F.col("attended") / F.col("capacity_chairs")).alias("attended_per_chair"),

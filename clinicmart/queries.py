@@ -150,9 +150,10 @@ def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_ingest_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    profile, _, _ = jobs.raw_ingest_profile(
+    profile, first_lines, _ = jobs.raw_ingest_profile(
         utc_session(spark), data_dir, pattern="appointments_raw*.parquet"
     )
+    first_lines.show()
     return profile
 
 
