@@ -24,6 +24,8 @@ from clinicmart.session import materialize
 
 SHORTEST = 100
 ANCHOR = 32
+# Places that a task compares among its own texts before it sends them to others.
+COMPARED_PLACES = 1_000_000
 _BASE = 0xD6E8FEB86659FD93
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _LAST = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -80,44 +82,83 @@ def maximal_repeats(
             stack.append((length, first))
 
 
+def _compared(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of places (anchor, around, document, place) in order: where each run of
+    equal surroundings starts, and the ranges (document, begin, end) that the
+    others of a run cover.  Ranges that touch are one."""
+    new = np.ones(rows.shape[1], bool)
+    new[1:] = (rows[:2, 1:] != rows[:2, :-1]).any(0)
+    starts = np.flatnonzero(new)
+    copies = rows[2:, (rows[2:] != rows[2:, starts[np.cumsum(new) - 1]]).any(0)]
+    doc_id, at = copies[:, np.lexsort(copies[::-1])]
+    # The last byte of a range may lie beyond the text; readers cut there.
+    begin, end = np.maximum(at - (SHORTEST - ANCHOR), 0), at + SHORTEST
+    apart = np.flatnonzero((doc_id[1:] != doc_id[:-1]) | (begin[1:] > end[:-1])) + 1
+    first, last = (np.insert(apart, 0, 0), np.append(apart, len(at)) - 1) if len(at) else (apart, apart)
+    return starts, np.stack([doc_id[first], begin[first], end[last]])
+
+
+def _place_batch(rows: Iterable[np.ndarray]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in rows], ["anchor", "around", "doc_id", "at", "end"])
+
+
 def _anchor_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Places of anchors, with ``end`` null.  Of places with equal surroundings
+    only the first is sent on; the others are copies whatever else the corpus
+    holds, and become ranges up to ``end``, dealt out by document."""
+
+    def compared(waiting: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        rows = np.concatenate(waiting, axis=1)
+        rows = rows[:, np.lexsort(rows[::-1])]
+        starts, ranges = _compared(rows)
+        yield _place_batch([*rows[:, starts], pa.nulls(len(starts), pa.int64())])
+        yield _place_batch([ranges[0], np.zeros_like(ranges[0]), *ranges])
+
+    waiting, held = [], 0
     for batch in batches:
         ids = batch.column(0).to_numpy()
         for rows, content, bounds in text_slices(batch.column(1)):
             at, hashes, around = anchors(content, bounds)
             text = np.searchsorted(bounds, at, "right") - 1
-            columns = hashes.view("i8"), around.view("i8"), ids[rows][text], at - bounds[text]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "around", "doc_id", "at"])
+            waiting.append(np.stack([hashes.view("i8"), around.view("i8"), ids[rows][text], at - bounds[text]]))
+            held += len(at)
+            if held >= COMPARED_PLACES:
+                yield from compared(waiting)
+                waiting, held = [], 0
+    if held:
+        yield from compared(waiting)
 
 
 def _sorted_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows in order: those that copy an earlier place (``copy``), and the
-    first places of surroundings whose anchor has others too."""
+    """From rows in order: the ranges that copy an earlier place, and with ``end``
+    null the first places of surroundings whose anchor has others too."""
     held = None
 
-    def out(rows: np.ndarray, copy: bool) -> pa.RecordBatch:
-        columns = [pa.array(rows[k]) for k in (0, 2, 3)]
-        return pa.RecordBatch.from_arrays([*columns, pa.array(np.full(rows.shape[1], copy))], ["anchor", "doc_id", "at", "copy"])
+    def out(anchor, doc_id, at, end) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in (anchor, doc_id, at, end)], ["anchor", "doc_id", "at", "end"])
+
+    def firsts_out(rows: np.ndarray) -> pa.RecordBatch:
+        return out(rows[0], *rows[2:], pa.nulls(rows.shape[1], pa.int64()))
 
     # ``held`` is the first place of the last surroundings, and whether its anchor had others before.
     for batch in batches:
+        ranges = batch.filter(batch.column(4).is_valid())
+        yield out(*(ranges.column(k) for k in (0, 2, 3, 4)))
+        batch = batch.filter(batch.column(4).is_null())
         if not batch.num_rows:
             continue
-        rows = np.stack([c.to_numpy() for c in batch.columns])
+        rows = np.stack([c.to_numpy() for c in batch.columns[:4]])
         if held is not None:
             rows = np.concatenate([held[0][:, None], rows], axis=1)
-        new = np.ones(rows.shape[1], bool)
-        new[1:] = (rows[:2, 1:] != rows[:2, :-1]).any(0)
-        starts = np.flatnonzero(new)
-        own = starts[np.cumsum(new) - 1]
-        yield out(rows[:, (rows[2:] != rows[2:, own]).any(0)], True)
+        starts, ranges = _compared(rows)
+        yield out(ranges[0], *ranges)
         firsts = rows[:, starts]
         same = firsts[0, 1:] == firsts[0, :-1]
         others = np.append(same, False) | np.insert(same, 0, held is not None and held[1])
-        yield out(firsts[:, :-1][:, others[:-1]], False)
+        yield firsts_out(firsts[:, :-1][:, others[:-1]])
         held = firsts[:, -1], bool(others[-1])
     if held is not None and held[1]:
-        yield out(held[0][:, None], False)
+        yield firsts_out(held[0][:, None])
 
 
 def _surroundings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,16 +220,13 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
     order = ["anchor", "around", "doc_id", "at"]
     found = materialize(
-        texts.mapInArrow(_anchor_rows, "anchor long, around long, doc_id long, at long")
+        texts.mapInArrow(_anchor_rows, "anchor long, around long, doc_id long, at long, end long")
         .repartition("anchor")
         .sortWithinPartitions(*order)
-        .mapInArrow(_sorted_copies, "anchor long, doc_id long, at long, copy boolean")
-    )
-    # The last byte of a range may lie beyond the text; readers cut there.
-    copies = found.where("copy").select(
-        "doc_id", F.greatest(F.lit(0), F.col("at") - (SHORTEST - ANCHOR)).alias("begin"), (F.col("at") + SHORTEST).alias("end")
+        .mapInArrow(_sorted_copies, "anchor long, doc_id long, at long, end long")
     )
-    places = found.where("not copy").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "at")).alias("places"))
+    copies = found.where("end is not null").select("doc_id", F.col("at").alias("begin"), "end")
+    places = found.where("end is null").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "at")).alias("places"))
     differing = (
         texts.join(places, "doc_id")
         .mapInArrow(_surroundings, "anchor long, doc_id long, at long, bytes binary")
