@@ -213,11 +213,17 @@ def _span_batch(rows: list[tuple[int, int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "begin", "end"])
 
 
+def _comparable(docs: DataFrame) -> DataFrame:
+    # A new name for the id keeps the plans of all uses alike, so that Spark can share their shuffle.
+    known = docs.where("doc_id is not null and text is not null")
+    return known.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("binary"))
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``begin`` and ``end`` of byte ranges that also occur earlier:
     in a document with a smaller id, or further ahead in the same one.  Ranges
     may overlap; together they cover every repeat of ``SHORTEST`` bytes."""
-    texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
+    texts = _comparable(docs)
     order = ["anchor", "around", "doc_id", "at"]
     found = materialize(
         texts.mapInArrow(_anchor_rows, "anchor long, around long, doc_id long, at long, end long")
@@ -228,7 +234,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     copies = found.where("end is not null").select("doc_id", F.col("at").alias("begin"), "end")
     places = found.where("end is null").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "at")).alias("places"))
     differing = (
-        texts.join(places, "doc_id")
+        texts.join(places, F.col("id") == F.col("doc_id"))
+        .select("id", "text", "places")
         .mapInArrow(_surroundings, "anchor long, doc_id long, at long, bytes binary")
         .repartition("anchor")
         .sortWithinPartitions("anchor", "doc_id", "at")
@@ -264,7 +271,13 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     id is compared with nothing and stays whole.
     """
     spans = repeated_spans(docs).groupBy("doc_id").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    return texts.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
+    # The texts are joined as in ``repeated_spans``, so Spark shuffles them once for both.
+    joined = _comparable(docs).join(spans, F.col("id") == F.col("doc_id"), "left").select("id", "text", "spans")
+    whole = docs.where("doc_id is null or text is null").select(
+        F.col("doc_id").cast("long"),
+        F.coalesce("text", F.lit("")).cast("binary"),
+        F.lit(None).cast(spans.schema["spans"].dataType),
+    )
+    return joined.unionAll(whole).mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
     )
