@@ -233,7 +233,7 @@ def clinic_assignment(raw: DataFrame) -> DataFrame:
 
 
 def first_visit_flag(raw: DataFrame) -> DataFrame:
-    lines = distinct_lines(raw, "source_line").select("source_line", "appointment_id", "patient_id")
+    lines = distinct_lines(raw.select("source_line", "appointment_id", "patient_id"), "source_line")
     return flag_first_in_order(lines, "patient_id", "source_line")
 
 
