@@ -26,15 +26,22 @@ def col_of(c: str | Column) -> Column:
 def parse_utc(c: str | Column) -> Column:
     """Timestamp from ``yyyy-MM-ddTHH:mm:ssZ`` text; other text is NULL.
 
-    A column that already holds timestamps, as typed exports do, stays as it is.
+    A column that already holds timestamps or dates, as typed exports do, keeps its values.
     Interpreted in the session time zone, which the jobs pin to UTC.
     """
     c = col_of(c)
     text = c.cast("string")
-    typed = F.when(F.typeof(c).startswith("timestamp"), c.try_cast("timestamp"))
+    typed = F.when(F.typeof(c).rlike("^(timestamp|date)"), c.try_cast("timestamp"))
     return typed.when(text.rlike(ISO_UTC_PATTERN), F.try_to_timestamp(text, F.lit(ISO_UTC_FORMAT)))
 
 
+def utc_text(c: str | Column) -> Column:
+    """The text that the export writes for a timestamp; text stays as it is."""
+    c = col_of(c)
+    written = F.date_format(c.try_cast("timestamp"), ISO_UTC_FORMAT)
+    return F.when(F.typeof(c).rlike("^(timestamp|date)"), written).otherwise(c.cast("string"))
+
+
 def numeric_text(c: str | Column) -> Column:
     """Double value of a decimal text, NULL for junk, empty or NULL."""
     t = F.trim(col_of(c))

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinicmart.functions import bands, calendar
 from clinicmart.functions import cleaning as C
 from clinicmart.operators.lines import distinct_lines
+from clinicmart.plans.enrichment import hash_bucket, lead_days_of
 from clinicmart.plans.marts import clean_enriched, patient_rollup, score_rfm
+from clinicmart.session import materialize
 
 
 def visit_history_rfm(visits: DataFrame) -> DataFrame:
@@ -88,60 +92,99 @@ def approx_rfm_scores(enriched: DataFrame, accuracy: int = 10_000) -> DataFrame:
     return scored.withColumns({"rfm_score": total.cast("int"), "ltv_tier": bands.ltv_tier(total)})
 
 
-RISK_FEATURES = ("age", "lead_days", "weekday", "scholarship", "hypertension", "diabetes", "alcoholism", "handicap", "sms_received")
+RISK_FLAGS = ("scholarship", "hypertension", "diabetes", "alcoholism", "handicap", "sms_received")
+# Bookings whose hash bucket is at least this one, a fifth of all, are never trained on.
+HELD_OUT_FROM_BUCKET = 80_000
 
 
 def risk_features(raw: DataFrame) -> DataFrame:
-    """Model rows: one per distinct line with a parseable visit day and a clear label."""
-    from clinicmart.plans.enrichment import lead_days_of
+    """Model rows: one per distinct appointment, whatever its outcome or dates.
 
-    lines = distinct_lines(raw, "appointment_id")
-    label_text = F.lower(F.trim(F.col("no_show")))
-    ts = C.parse_utc("appointment_day")
-    return lines.where(ts.isNotNull()).select(
+    ``label`` is 1 for a no-show, 0 for a visit and NULL where the export says
+    neither.  Age and lead time also enter as steps, so that the risk need not
+    rise evenly with them.
+    """
+    columns = ("appointment_id", "no_show", "age", "scheduled_day", "appointment_day", *RISK_FLAGS)
+    lines = distinct_lines(raw.select(*columns), "appointment_id")
+    lead = lead_days_of(F.col("scheduled_day"), F.col("appointment_day")).cast("double")
+    return lines.select(
         "appointment_id",
-        "source_line",
-        F.when(label_text == "yes", 1.0).when(label_text == "no", 0.0).alias("label"),
+        F.when(F.col("no_show") == "Yes", 1.0).when(F.col("no_show") == "No", 0.0).alias("label"),
+        (hash_bucket(F.col("appointment_id")) >= HELD_OUT_FROM_BUCKET).alias("held_out"),
         F.coalesce(C.clamp(F.col("age").cast("double"), 0.0, 120.0), F.lit(-1.0)).alias("age"),
-        lead_days_of(F.col("scheduled_day"), F.col("appointment_day")).cast("double").alias("lead_days"),
-        F.dayofweek(ts).cast("double").alias("weekday"),
-        *[F.col(c).cast("double").alias(c) for c in RISK_FEATURES[3:]],
+        F.log1p(lead).alias("lead"),
+        F.coalesce(F.dayofweek(C.parse_utc("appointment_day")), F.lit(0)).cast("double").alias("weekday"),
+        *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in RISK_FLAGS],
     )
 
 
-def no_show_risk_model(raw: DataFrame, train_fraction: float = 0.8, seed: int = 42):
-    """Train a logistic regression for no-shows on a hashed split of the lines
-    and score the held-out bookings.
+def score_no_shows(raw: DataFrame) -> DataFrame:
+    """Score each booking that was held out of training or has no known outcome.
 
-    Returns (scored held-out rows, area under ROC on them).  The split is
-    keyed on appointment_id, so it does not depend on partitioning.
+    A logistic regression learns from the other bookings.  Returns
+    appointment_id, held_out, label and no_show_probability.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.evaluation import BinaryClassificationEvaluator
-    from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-
-    rows = risk_features(raw)
-    bucket = F.pmod(F.xxhash64(F.lit(seed), F.col("appointment_id")), F.lit(1000))
-    # Bookings of unknown outcome can't be learned from; all of them are scored.
-    rows = rows.withColumn("__held_out", (bucket >= int(train_fraction * 1000)) | F.col("label").isNull())
-    train = rows.where(~F.col("__held_out") & F.col("label").isNotNull())
-    test = rows.where(F.col("__held_out"))
+    from pyspark.ml.feature import Bucketizer, OneHotEncoder, VectorAssembler
+    from pyspark.ml.functions import vector_to_array
+
+    # Read by every pass of the training and again for scoring.
+    rows = materialize(risk_features(raw))
+    unbounded = float("inf")
+    steps = {
+        "age_step": Bucketizer(splits=[-unbounded, 0, 18, 30, 45, 60, unbounded], inputCol="age", outputCol="age_step"),
+        "lead_step": Bucketizer(
+            splits=[-unbounded, *[math.log1p(days) for days in (1, 3, 8, 15, 31)], unbounded],
+            inputCol="lead", outputCol="lead_step",
+        ),
+    }
+    coded = ["weekday", *steps]
     model = Pipeline(
         stages=[
-            OneHotEncoder(inputCols=["weekday"], outputCols=["weekday_vec"], handleInvalid="keep"),
-            VectorAssembler(inputCols=["age", "lead_days", "weekday_vec", *RISK_FEATURES[3:]], outputCol="features", handleInvalid="keep"),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001),
+            *steps.values(),
+            OneHotEncoder(inputCols=coded, outputCols=[f"{c}_vec" for c in coded], handleInvalid="keep"),
+            VectorAssembler(inputCols=["age", "lead", *[f"{c}_vec" for c in coded], *RISK_FLAGS], outputCol="features"),
+            LogisticRegression(maxIter=50, regParam=0.0001),
         ]
-    ).fit(train)
-    scored = model.transform(test)
-    labelled = scored.where(F.col("label").isNotNull())
-    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(labelled)
-    from pyspark.ml.functions import vector_to_array
+    ).fit(rows.where(~F.col("held_out") & F.col("label").isNotNull()))
+    return model.transform(rows.where(F.col("held_out") | F.col("label").isNull())).select(
+        "appointment_id", "held_out", "label", vector_to_array("probability")[1].alias("no_show_probability")
+    )
+
+
+def no_show_risk_model(raw: DataFrame) -> DataFrame:
+    """Held-out bookings and those of unknown outcome with their chance of a no-show."""
+    likely = (F.col("no_show_probability") > 0.5).cast("double")
+    return score_no_shows(raw).drop("held_out").withColumn("predicted_no_show", likely)
+
+
+CALIBRATION_BINS = 10
+
+
+def no_show_model_quality(raw: DataFrame) -> DataFrame:
+    """How well the no-show model ranks and rates held-out bookings of known outcome.
+
+    One row per tenth of the predicted probability, with the share of no-shows
+    seen there.  ``auc``, equal on all rows, is the chance that a no-show gets a
+    higher probability than a visit, ties counting half.
+    """
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
-    out = scored.select(
-        "appointment_id", "label",
-        vector_to_array("probability")[1].alias("no_show_probability"),
-        F.col("prediction").alias("predicted_no_show"),
+    scored = materialize(score_no_shows(raw).where(F.col("held_out") & F.col("label").isNotNull()))
+    p = F.col("no_show_probability")
+    bins = scored.groupBy(F.least(F.floor(p * CALIBRATION_BINS), F.lit(CALIBRATION_BINS - 1)).cast("int").alias("bin")).agg(
+        F.count(F.lit(1)).alias("bookings"), F.sum("label").cast("bigint").alias("no_shows"), F.avg(p).alias("mean_predicted")
     )
-    return out, auc
+    auc = None
+    if scored.select("label").distinct().count() == 2:
+        # numBins=0 compares every distinct probability instead of a sample of thresholds.
+        auc = BinaryClassificationEvaluator(rawPredictionCol="no_show_probability", numBins=0).evaluate(scored)
+    every_bin = raw.sparkSession.range(CALIBRATION_BINS).select(F.col("id").cast("int").alias("bin"))
+    return every_bin.join(bins, "bin", "left").select(
+        "bin",
+        *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in ("bookings", "no_shows")],
+        "mean_predicted",
+        (F.col("no_shows") / F.col("bookings")).alias("observed_rate"),
+        F.lit(auc).cast("double").alias("auc"),
+    ).orderBy("bin")

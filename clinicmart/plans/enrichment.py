@@ -9,6 +9,8 @@ lookups inside whole-stage codegen); the flag needs one partially aggregated
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,8 +31,9 @@ NEW_COLUMNS = (
 )
 
 
-def _literal_map(pairs) -> Column:
-    return F.create_map(*[F.lit(x) for kv in pairs for x in kv])
+def _lookup(rows: Sequence[tuple], column: int, key: Column, dtype: str = "string") -> Column:
+    """Value of ``column`` in the catalogue row whose id is ``key``; NULL when absent."""
+    return F.create_map(*[x for row in rows for x in (F.lit(row[0]), F.lit(row[column]).cast(dtype))])[key]
 
 
 def id_text(c: Column) -> Column:
@@ -43,9 +46,9 @@ def hash_bucket(patient_id: Column) -> Column:
     return H.md5_bucket(id_text(patient_id))
 
 
-def clinic_of_bucket(bucket: Column, patient_id: Column) -> Column:
+def clinic_of_bucket(bucket: Column, patient_id: Column, catalogue: K.Catalogue = K.BUILT_IN) -> Column:
     """Stable weighted clinic from a patient's hash bucket (NULL patient gives NULL)."""
-    choice = H.bucket_choice(bucket, [c[0] for c in K.CLINICS], [c[5] for c in K.CLINICS])
+    choice = H.bucket_choice(bucket, [c[0] for c in catalogue.clinics], [c[5] for c in catalogue.clinics])
     return F.when(patient_id.isNotNull(), choice)
 
 
@@ -54,17 +57,17 @@ def clinic_of(patient_id: Column) -> Column:
     return clinic_of_bucket(hash_bucket(patient_id), patient_id)
 
 
-def clinic_tier_of(clinic_id: Column) -> Column:
-    return _literal_map([(c[0], c[2]) for c in K.CLINICS])[clinic_id]
+def clinic_tier_of(clinic_id: Column, catalogue: K.Catalogue = K.BUILT_IN) -> Column:
+    return _lookup(catalogue.clinics, 2, clinic_id)
 
 
-def clinic_name_of(clinic_id: Column) -> Column:
-    return _literal_map([(c[0], c[1]) for c in K.CLINICS])[clinic_id]
+def clinic_name_of(clinic_id: Column, catalogue: K.Catalogue = K.BUILT_IN) -> Column:
+    return _lookup(catalogue.clinics, 1, clinic_id)
 
 
-def treatment_of_draw(u: Column, age_group: Column) -> Column:
+def treatment_of_draw(u: Column, age_group: Column, catalogue: K.Catalogue = K.BUILT_IN) -> Column:
     """Treatment for a uniform draw from its age group's weights; NULL group gives NULL."""
-    return H.segmented_choice(u, age_group, [t[0] for t in K.TREATMENTS], K.TREATMENT_WEIGHTS)
+    return H.segmented_choice(u, age_group, [t[0] for t in catalogue.treatments], catalogue.treatment_weights)
 
 
 def treatment_of(age: Column, appointment_id: Column, seed: int) -> Column:
@@ -72,16 +75,16 @@ def treatment_of(age: Column, appointment_id: Column, seed: int) -> Column:
     return treatment_of_draw(H.uniform(seed, "treatment", appointment_id), bands.age_group(age))
 
 
-def treatment_category_of(treatment_id: Column) -> Column:
-    return _literal_map([(t[0], t[2]) for t in K.TREATMENTS])[treatment_id]
+def treatment_category_of(treatment_id: Column, catalogue: K.Catalogue = K.BUILT_IN) -> Column:
+    return _lookup(catalogue.treatments, 2, treatment_id)
 
 
-def treatment_name_of(treatment_id: Column) -> Column:
-    return _literal_map([(t[0], t[1]) for t in K.TREATMENTS])[treatment_id]
+def treatment_name_of(treatment_id: Column, catalogue: K.Catalogue = K.BUILT_IN) -> Column:
+    return _lookup(catalogue.treatments, 1, treatment_id)
 
 
-def base_price_of(treatment_id: Column) -> Column:
-    return _literal_map([(t[0], t[3]) for t in K.TREATMENTS])[treatment_id]
+def base_price_of(treatment_id: Column, catalogue: K.Catalogue = K.BUILT_IN) -> Column:
+    return _lookup(catalogue.treatments, 3, treatment_id, "int")
 
 
 def segment_of(gender: Column, age: Column, scholarship: Column) -> Column:
@@ -93,8 +96,8 @@ def segment_of(gender: Column, age: Column, scholarship: Column) -> Column:
     )
 
 
-def channel_of_draw(u: Column, segment: Column) -> Column:
-    return H.segmented_choice(u, segment, K.CHANNELS, K.CHANNEL_WEIGHTS)
+def channel_of_draw(u: Column, segment: Column, catalogue: K.Catalogue = K.BUILT_IN) -> Column:
+    return H.segmented_choice(u, segment, K.CHANNELS, catalogue.channel_weights)
 
 
 def channel_of(segment: Column, appointment_id: Column, seed: int) -> Column:
@@ -153,13 +156,16 @@ def identity_of(appointment_id: Column, seed: int) -> dict[str, Column]:
     return {"first_name": _pick(K.FIRST_NAMES, i_first), "last_name": _pick(K.LAST_NAMES, i_last), "email": email}
 
 
-def enrich(raw: DataFrame, seed: int = DEFAULT_SEED, first_lines: DataFrame | None = None) -> DataFrame:
+def enrich(
+    raw: DataFrame, seed: int = DEFAULT_SEED, first_lines: DataFrame | None = None, catalogue: K.Catalogue = K.BUILT_IN
+) -> DataFrame:
     """All raw columns unchanged, then the 14 enrichment columns.
 
     Keeps every line, copies included; copies get equal values because every
     draw is keyed on (seed, appointment_id).  ``first_lines`` (patient_id,
     source_line) names each patient's first line when it is known from outside
     this input (an incremental run); by default it is found in ``raw``.
+    ``catalogue`` names the clinics, treatments, prices and weights to draw from.
     """
     require_columns(raw, RAW_COLUMNS, "appointments_raw")
     aid = F.col("appointment_id")
@@ -177,14 +183,14 @@ def enrich(raw: DataFrame, seed: int = DEFAULT_SEED, first_lines: DataFrame | No
     )
     base = base.withColumns(
         {
-            "__clinic": clinic_of_bucket(F.col("__bucket"), F.col("patient_id")),
-            "__treatment": treatment_of_draw(F.col("__u_treatment"), F.col("__age_group")),
+            "__clinic": clinic_of_bucket(F.col("__bucket"), F.col("patient_id"), catalogue),
+            "__treatment": treatment_of_draw(F.col("__u_treatment"), F.col("__age_group"), catalogue),
         }
     )
     base = base.withColumns(
         {
-            "__tier": clinic_tier_of(F.col("__clinic")),
-            "__price": base_price_of(F.col("__treatment")),
+            "__tier": clinic_tier_of(F.col("__clinic"), catalogue),
+            "__price": base_price_of(F.col("__treatment"), catalogue),
         }
     )
     if first_lines is None:
@@ -199,13 +205,13 @@ def enrich(raw: DataFrame, seed: int = DEFAULT_SEED, first_lines: DataFrame | No
     return flagged.select(
         *[F.col(c) for c in raw.columns],
         F.col("__clinic").alias("clinic_id"),
-        clinic_name_of(F.col("__clinic")).alias("clinic_name"),
+        clinic_name_of(F.col("__clinic"), catalogue).alias("clinic_name"),
         F.col("__tier").alias("clinic_tier"),
         F.col("__treatment").alias("treatment_id"),
-        treatment_name_of(F.col("__treatment")).alias("treatment_name"),
-        treatment_category_of(F.col("__treatment")).alias("treatment_category"),
+        treatment_name_of(F.col("__treatment"), catalogue).alias("treatment_name"),
+        treatment_category_of(F.col("__treatment"), catalogue).alias("treatment_category"),
         revenue_of(F.col("__price"), F.col("__tier"), F.col("no_show"), aid, seed).alias("revenue_usd"),
-        channel_of_draw(F.col("__u_channel"), F.col("__segment")).alias("acquisition_channel"),
+        channel_of_draw(F.col("__u_channel"), F.col("__segment"), catalogue).alias("acquisition_channel"),
         F.col("__first").alias("is_first_visit"),
         satisfaction_of_draw(F.col("no_show"), F.col("__u_satisfaction")).alias("satisfaction_score"),
         lead_days_of(F.col("scheduled_day"), F.col("appointment_day")).alias("booking_lead_days"),

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicmart.functions import cleaning as C
 from clinicmart.operators.lines import distinct_lines
-from clinicmart.session import run_folder
+from clinicmart.session import materialize, run_folder
 
 # Quarantine rules in reporting order: name and the failing condition.
 def quarantine_rules() -> list[tuple[str, F.Column]]:
@@ -67,3 +69,50 @@ def duplicate_line_report(raw: DataFrame, key: str = "appointment_id") -> DataFr
         F.count_distinct("source_line").alias("distinct_lines"),
     )
     return out.select(key, "copies", (F.col("__variants") == 1).alias("identical"), "distinct_lines")
+
+
+# Links between the BI tables: the table with the key, the key, the table it names a row of.
+STAR_LINKS = (
+    ("fact_appointments", "patient_id", "dim_patients"),
+    ("fact_appointments", "clinic_id", "dim_clinics"),
+    ("fact_appointments", "treatment_id", "dim_treatments"),
+    ("dim_patients", "clinic_id", "dim_clinics"),
+    ("agg_monthly_funnel", "clinic_id", "dim_clinics"),
+)
+
+
+def star_key_check(tables: Mapping[str, DataFrame], out_dir: str | None = None) -> DataFrame:
+    """Rows of each link between the BI tables without a key, with a match, or
+    with a key that the linked table lacks (an orphan).
+
+    Keys are compared exactly.  Every orphan key is written with its link and
+    number of rows to ``orphan_keys`` in ``out_dir``.
+    """
+    spark = tables[STAR_LINKS[0][0]].sparkSession
+    link = ("from_table", "key_column", "to_table")
+
+    def keys_of(from_table: str, key: str, to_table: str) -> DataFrame:
+        # Rows are counted per key first, so that a frequent key joins as one row.
+        counted = tables[from_table].groupBy(F.col(key).alias("key")).agg(F.count(F.lit(1)).alias("rows"))
+        known = tables[to_table].select(F.col(key).alias("key"), F.lit(True).alias("known")).distinct()
+        return counted.join(known, "key", "left").select(
+            *[F.lit(v).alias(n) for n, v in zip(link, (from_table, key, to_table))],
+            F.col("key").cast("string").alias("key"), "rows",
+            F.when(F.col("key").isNull(), "null_keys").when(F.col("known"), "matched").otherwise("orphans").alias("state"),
+        )
+
+    keys = materialize(reduce(DataFrame.unionByName, [keys_of(*names) for names in STAR_LINKS]))
+    orphans = F.col("state") == "orphans"
+    keys.where(orphans).select(*link, "key", "rows").write.mode("overwrite").parquet(
+        f"{out_dir or run_folder(spark, 'star-keys')}/orphan_keys"
+    )
+    links = spark.createDataFrame(STAR_LINKS, ", ".join(f"{n} string" for n in link))
+
+    def rows_in(state: F.Column) -> F.Column:
+        return F.coalesce(F.sum(F.when(state, F.col("rows"))), F.lit(0)).cast("bigint")
+
+    return links.join(keys, list(link), "left").groupBy(*link).agg(
+        rows_in(F.lit(True)).alias("row_count"),
+        *[rows_in(F.col("state") == state).alias(state) for state in ("null_keys", "matched", "orphans")],
+        F.count_if(orphans).alias("orphan_keys"),
+    )

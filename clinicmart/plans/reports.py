@@ -350,6 +350,42 @@ def marketing_cost_per_patient(funnel: DataFrame) -> DataFrame:
     return out.withColumn("cost_per_new_patient", cost).orderBy("month", "channel")
 
 
+def marketing_return(funnel: DataFrame, roster: DataFrame, visits: DataFrame) -> DataFrame:
+    """Revenue of acquired patients against the ad spend that brought them in.
+
+    One row per month, clinic and channel with a campaign or a new patient.  A
+    patient counts where and when first seen; all of the patient's visits
+    count, refunds included, whatever their clinic or date.
+    """
+    keys = ("month", "clinic_id", "channel")
+    nothing = F.lit(0).cast(C.MONEY_SUM_TYPE)
+    campaigns = distinct_lines(funnel.select("campaign_id", *keys, "new_patients", "ad_spend_usd"), "campaign_id")
+    spent = campaigns.select(
+        normalised_month(F.col("month")).alias("month"), "clinic_id", "channel",
+        C.exact_money(F.col("ad_spend_usd")).alias("spend"), F.col("new_patients").alias("reported"),
+        F.lit(0).alias("registered"), nothing.alias("revenue"),
+    )
+    paid = (
+        distinct_lines(visits.select("visit_id", "patient_id", "revenue_usd"), "visit_id")
+        .groupBy("patient_id")
+        .agg(F.sum(C.exact_money(F.col("revenue_usd"))).alias("revenue"))
+    )
+    earned = roster.join(paid, "patient_id", "left").select(
+        calendar.month_label(F.col("first_visit_date")).alias("month"), "clinic_id",
+        F.col("acquisition_channel").alias("channel"),
+        nothing.alias("spend"), F.lit(0).alias("reported"), F.lit(1).alias("registered"), "revenue",
+    )
+    # Both sides are stacked and summed, which needs no outer join on the cells.
+    out = spent.unionByName(earned).groupBy(*keys).agg(
+        F.coalesce(F.sum("spend"), nothing).cast("double").alias("ad_spend_usd"),
+        F.coalesce(F.sum("reported"), F.lit(0)).cast("bigint").alias("reported_patients"),
+        F.sum("registered").cast("bigint").alias("registered_patients"),
+        F.coalesce(F.sum("revenue"), nothing).cast("double").alias("revenue_usd"),
+    )
+    rate = F.when(F.col("ad_spend_usd") != 0, F.col("revenue_usd") / F.col("ad_spend_usd"))
+    return out.withColumn("return_on_spend", rate).orderBy(*keys)
+
+
 def clinic_visit_mix(visits: DataFrame) -> DataFrame:
     return share_report(distinct_lines(visits, "visit_id"), "clinic_id", "visits").select("clinic_id", "visits", "pct")
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clinicmart.plans import analytics, enrichment, jobs, marts, quality, reports, retention
 from clinicmart.operators.lines import distinct_lines
-from clinicmart.session import materialize, utc_session
+from clinicmart.session import materialize, run_folder, utc_session
 from clinicmart.sources.tables import read_table
 
 # Clinic ages are measured to the run date (the session's current date, UTC).
@@ -145,6 +145,16 @@ def star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.star_schema_build(utc_session(spark), data_dir, as_of=DEFAULT_AS_OF)
 
 
+def star_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    out_dir = run_folder(utc_session(spark), "star-schema")
+    jobs.star_schema_build(spark, data_dir, out_dir, as_of=DEFAULT_AS_OF)
+    return quality.star_key_check({name: spark.read.parquet(f"{out_dir}/{name}") for name in jobs.STAR_TABLES}, out_dir)
+
+
+def raw_to_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.raw_to_star_schema(utc_session(spark), data_dir, as_of=DEFAULT_AS_OF)
+
+
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.csv_export(spark, fact_appointments(spark, data_dir))
 
@@ -257,6 +267,12 @@ def marketing_cost_per_patient(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.marketing_cost_per_patient(_crm(spark, data_dir, "marketing_funnel"))
 
 
+def marketing_return(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.marketing_return(
+        *[_crm(spark, data_dir, name) for name in ("marketing_funnel", "patient_roster", "visit_history")]
+    )
+
+
 def clinic_visit_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.clinic_visit_mix(_crm(spark, data_dir, "visit_history"))
 
@@ -295,8 +311,11 @@ def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def no_show_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    scored, _ = analytics.no_show_risk_model(_raw(spark, data_dir))
-    return scored
+    return analytics.no_show_risk_model(_raw(spark, data_dir))
+
+
+def no_show_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.no_show_model_quality(read_table(utc_session(spark), data_dir, "appointments_prior"))
 
 
 def late_lines(spark: SparkSession, data_dir: str) -> DataFrame:

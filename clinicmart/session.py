@@ -44,6 +44,12 @@ def _hadoop_path(spark: SparkSession, path: str):
     return where.getFileSystem(spark._jsc.hadoopConfiguration()), where
 
 
+def subfolders(spark: SparkSession, folder: str, pattern: str = "v=*") -> list[str]:
+    """Names in ``folder`` that match ``pattern``; none when the folder is missing."""
+    files, where = _hadoop_path(spark, f"{folder}/{pattern}")
+    return [found.getPath().getName() for found in files.globStatus(where) or []]
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """The name of a fresh, unique folder in the shared scratch space for one run."""
     return f"{scratch_root(spark)}/clinicmart-{name}-{uuid.uuid4().hex[:12]}"

@@ -1,6 +1,6 @@
 """Loading the appointment tables with checks, and CSV export/import.
 
-Tables are Parquet (or CSV) datasets named after the table inside one data
+Tables are Parquet or CSV datasets named after the table inside one data
 folder.  Loading is lazy; the checks only touch file metadata and schemas.
 """
 
@@ -9,7 +9,7 @@ from __future__ import annotations
 import warnings
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 from pyspark.sql.utils import AnalysisException
@@ -30,17 +30,43 @@ CLINIC_OPTIONAL = {"monthly_rent_usd": "int", "capacity_chairs": "int", "opened_
 TREATMENT_COLUMNS = ("treatment_id", "treatment_name", "category", "base_price", "duration_min")
 
 
+# Types of the columns that are not text, for tables read from CSV.
+_LINE_TYPES = {
+    "patient_id": "bigint", "appointment_id": "bigint", "source_line": "bigint", "age": "int",
+    "scholarship": "int", "hypertension": "int", "diabetes": "int", "alcoholism": "int",
+    "handicap": "int", "sms_received": "int", "is_first_visit": "boolean",
+}
+CSV_TYPES = {
+    "appointments_raw": _LINE_TYPES,
+    "appointments_prior": _LINE_TYPES,
+    "appointments_enriched": _LINE_TYPES,
+    "clinic_catalog": CLINIC_OPTIONAL,
+    "treatment_catalog": {"base_price": "int", "duration_min": "int"},
+    "patient_roster": {"age": "int", "first_visit_date": "date"},
+    "visit_history": {"visit_date": "date", "revenue_usd": "double", "satisfaction": "int", "is_first_visit": "boolean"},
+    "marketing_funnel": {
+        "campaign_id": "bigint", "leads": "bigint", "consultations": "bigint", "new_patients": "bigint",
+        "ad_spend_usd": "double",
+    },
+}
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``data_dir`` (Parquet), trimming column names.
+    """Read table ``name`` from ``data_dir``, trimming column names.
 
+    The table is ``<name>.parquet``, or else ``<name>.csv`` with a header.
     Raises ``FileNotFoundError`` naming the table when it is missing.
     """
     try:
         return strip_column_names(spark.read.parquet(table_path(data_dir, name)))
+    except AnalysisException:
+        pass
+    try:
+        return read_csv_table(spark, f"{data_dir.rstrip('/')}/{name}.csv", CSV_TYPES.get(name, {}))
     except AnalysisException as err:
         raise FileNotFoundError(f"missing input table {name} in {data_dir}") from err
 
@@ -84,13 +110,14 @@ def add_missing_columns(df: DataFrame, optional: dict[str, str | DataType], tabl
 def read_export_folder(spark: SparkSession, folder: str, pattern: str = "*.parquet") -> DataFrame:
     """Read every export file matching ``pattern`` in ``folder`` as one table.
 
-    Parquet and CSV exports are supported (by the pattern's extension); raises
-    ``FileNotFoundError`` when the folder holds no matching file.
+    Parquet and CSV exports are supported (by the pattern's extension); CSV
+    columns get the types of the raw export.  Raises ``FileNotFoundError`` when
+    the folder holds no matching file.
     """
     reader = spark.read.option("pathGlobFilter", pattern).option("recursiveFileLookup", "true")
     try:
         if pattern.endswith(".csv"):
-            df = reader.option("header", True).option("escape", '"').option("inferSchema", True).csv(folder)
+            df = _typed(strip_column_names(_csv_reader(reader).csv(folder)), _LINE_TYPES)
         else:
             df = reader.parquet(folder)
     except AnalysisException as err:
@@ -109,6 +136,8 @@ CSV_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "encoding": "UTF-8",
 }
+# Rows per written file.  A field may hold line breaks, so a file is read by one task.
+CSV_ROWS_PER_FILE = 1_000_000
 # On write NULL is an unquoted empty field and an empty text a quoted one ("").
 # On read an unquoted empty field yields this marker, which is read as NULL,
 # while a quoted empty field stays an empty text.
@@ -126,15 +155,39 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     writer = (df.coalesce(1) if single_file else df).write.mode("overwrite")
     for k, v in CSV_OPTIONS.items():
         writer = writer.option(k, v)
+    writer = writer.option("maxRecordsPerFile", 0 if single_file else CSV_ROWS_PER_FILE)
     writer.option("nullValue", "").option("emptyValue", '""').csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a folder written by :func:`write_csv` with a declared schema."""
-    reader = spark.read.schema(schema).option("mode", "FAILFAST").option("multiLine", "true")
+def _csv_reader(reader: DataFrameReader) -> DataFrameReader:
     for k, v in CSV_OPTIONS.items():
         reader = reader.option(k, v)
-    return reader.option("nullValue", _CSV_NULL_MARKER).option("emptyValue", "").csv(path)
+    return reader.option("multiLine", "true").option("nullValue", _CSV_NULL_MARKER).option("emptyValue", "")
+
+
+def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read a folder written by :func:`write_csv` with a declared schema."""
+    return _csv_reader(spark.read.schema(schema).option("mode", "FAILFAST")).csv(path)
+
+
+def _typed(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Text columns of ``df`` cast to ``types`` by name; text that does not fit is NULL.
+
+    Whole numbers may be written with a fraction or an exponent (``2.5E3``),
+    as spreadsheets write long ids.
+    """
+    def cast(name: str) -> Column:
+        text = F.trim(F.col(name))
+        if types[name] in ("int", "bigint"):
+            text = text.try_cast("decimal(38,6)")
+        return text.try_cast(types[name])
+
+    return df.withColumns({name: cast(name) for name in types if name in df.columns})
+
+
+def read_csv_table(spark: SparkSession, path: str, types: dict[str, str]) -> DataFrame:
+    """Read CSV with a header, its columns in any order, as text but for ``types``."""
+    return _typed(strip_column_names(_csv_reader(spark.read).csv(path)), types)
 
 
 def with_file_order(df: DataFrame, order_col: str = "source_line") -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from clinicmart.functions import calendar
 from clinicmart.functions import cleaning as C
-from clinicmart.plans import enrichment, lateness, marts, retention
+from clinicmart.plans import enrichment, lateness, marts, patient_state, retention
 from clinicmart.plans.reports import daily_attendance
 from clinicmart.session import utc_session
 
@@ -210,63 +210,6 @@ def stream_cohort_retention(
 
 # --- patient dimension --------------------------------------------------------------
 
-_ROLLUP_STATE_SCHEMA = (
-    "patient_id bigint, first_name struct<o:bigint,v:string>, last_name struct<o:bigint,v:string>, "
-    "email struct<o:bigint,v:string>, gender struct<o:bigint,v:string>, age struct<o:bigint,v:int>, "
-    "clinic_id struct<o:bigint,v:string>, acquisition_channel struct<o:bigint,v:string>, "
-    "first_ts timestamp, last_ts timestamp, total bigint, attended bigint, revenue decimal(38,9), "
-    "pos_revenue decimal(38,9), pos_count bigint, sat_sum double, sat_count bigint, categories array<string>"
-)
-
-
-def _merge_rollup(parts: DataFrame) -> DataFrame:
-    """Merge partial per-patient roll-ups (all merges are associative)."""
-    return parts.groupBy("patient_id").agg(
-        *[F.min(c).alias(c) for c in marts.ROLLUP_ATTRIBUTES],
-        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"),
-        F.sum("total").alias("total"), F.sum("attended").alias("attended"),
-        F.sum("revenue").alias("revenue"), F.sum("pos_revenue").alias("pos_revenue"),
-        F.sum("pos_count").alias("pos_count"), F.sum("sat_sum").alias("sat_sum"),
-        F.sum("sat_count").alias("sat_count"),
-        F.array_distinct(F.flatten(F.collect_list("categories"))).alias("categories"),
-    )
-
-
-def _partial_rollup(lines: DataFrame) -> DataFrame:
-    clean = marts.clean_enriched(lines, marts.ROLLUP_SOURCE_COLUMNS)
-    rev = C.exact_money(F.col("revenue_usd"))
-    return clean.groupBy("patient_id").agg(
-        *[F.min(F.when(F.col(c).isNotNull(), F.struct(F.col("source_line").alias("o"), F.col(c).alias("v")))).alias(c)
-          for c in marts.ROLLUP_ATTRIBUTES],
-        F.min("appointment_day").alias("first_ts"), F.max("appointment_day").alias("last_ts"),
-        F.count(F.lit(1)).alias("total"), F.count_if(F.col("no_show") == 0).alias("attended"),
-        F.sum(rev).alias("revenue"), F.sum(F.when(F.col("revenue_usd") > 0, rev)).alias("pos_revenue"),
-        F.count_if(F.col("revenue_usd") > 0).alias("pos_count"),
-        F.sum("satisfaction_score").alias("sat_sum"), F.count("satisfaction_score").alias("sat_count"),
-        F.collect_set("treatment_category").alias("categories"),
-    )
-
-
-def rollup_from_state(state: DataFrame) -> DataFrame:
-    """The patient roll-up (as the batch job defines it) from merged partial state."""
-    reference = state.agg(F.max("last_ts").alias("__ref"))
-    rows = state.where(F.col("patient_id").isNotNull()).crossJoin(F.broadcast(reference))
-    revenue = C.round_half_even(F.coalesce(F.col("revenue"), F.lit(0)).cast("double"), 2)
-    return rows.select(
-        "patient_id",
-        *[F.col(f"{c}.v").alias(c) for c in marts.ROLLUP_ATTRIBUTES],
-        F.to_date("first_ts").alias("first_visit_date"), F.to_date("last_ts").alias("last_visit_date"),
-        F.col("total").alias("total_appointments"), F.col("attended").alias("attended_visits"),
-        revenue.alias("lifetime_revenue"),
-        C.round_half_even(F.try_divide(F.col("pos_revenue").cast("double"), F.col("pos_count").cast("double")), 2).alias("avg_spend_per_visit"),
-        C.round_half_even(F.try_divide(F.col("sat_sum"), F.col("sat_count").cast("double")), 2).alias("avg_satisfaction"),
-        F.size("categories").cast("bigint").alias("treatment_diversity"),
-        calendar.floor_days_between(F.col("__ref"), F.col("last_ts")).alias("recency_days"),
-        F.col("attended").alias("frequency"),
-        revenue.alias("monetary"),
-        calendar.floor_days_between(F.col("last_ts"), F.col("first_ts")).alias("tenure_days"),
-    )
-
 
 def stream_dim_patients(
     spark: SparkSession, landing_dir: str, schema: StructType, out_dir: str, checkpoint: str,
@@ -281,14 +224,14 @@ def stream_dim_patients(
     """
     _prepare(spark)
     state_dir, dim_dir = f"{out_dir}/rollup_state", f"{out_dir}/dim_patients"
-    state_schema = StructType.fromDDL(_ROLLUP_STATE_SCHEMA)
+    state_schema = StructType.fromDDL(patient_state.STATE_SCHEMA)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         previous = _read_version(spark, state_dir, batch_id - 1, state_schema)
-        merged = _merge_rollup(previous.unionByName(_partial_rollup(batch)))
+        merged = patient_state.merge(previous.unionByName(patient_state.summarise(batch)))
         merged.write.mode("overwrite").parquet(_version(state_dir, batch_id))
         state = spark.read.parquet(_version(state_dir, batch_id))
-        marts.score_rfm(rollup_from_state(state)).write.mode("overwrite").parquet(_version(dim_dir, batch_id))
+        marts.score_rfm(patient_state.rollup(state)).write.mode("overwrite").parquet(_version(dim_dir, batch_id))
 
     stream = open_stream(spark, landing_dir, schema, files_per_batch).dropDuplicates(["appointment_id"])
     _foreach(stream, process, checkpoint, trigger)
@@ -308,7 +251,9 @@ def stream_late_lines(
 
     The stream is read in file order; the latest visit day seen in earlier
     batches is a one-row state, combined with the running maximum inside
-    each batch, so the result does not depend on how the input is split.
+    each batch.  Copies of a line are dropped by streaming de-duplication on
+    source_line, whichever batch they arrive in, so the result does not depend
+    on how the input is split.
     """
     _prepare(spark)
     max_dir = f"{out_dir}/max_seen"
@@ -331,5 +276,6 @@ def stream_late_lines(
         ).write.mode("overwrite").parquet(_version(max_dir, batch_id))
         assessed.unpersist()
 
-    _foreach(open_stream(spark, landing_dir, schema, files_per_batch), process, checkpoint, trigger)
+    stream = open_stream(spark, landing_dir, schema, files_per_batch).dropDuplicates(["source_line"])
+    _foreach(stream, process, checkpoint, trigger)
     return spark.read.parquet(f"{out_dir}/late").drop("batch")

@@ -162,12 +162,20 @@ def test_month_grid_is_full_product(spark, sf_small):
     assert full.where("total_leads = 0 AND show_up_rate_pct IS NOT NULL").count() == 0
 
 
-def test_no_show_model_beats_chance(spark, sf_small):
-    from clinicmart.plans import analytics
+def test_no_show_model_finds_the_risk_in_bookings(spark, sf_small):
+    quality = queries.no_show_model_quality(spark, sf_small).collect()
+    held_out = sum(r.bookings for r in quality)
+    miss = sum(r.bookings * abs(r.mean_predicted - r.observed_rate) for r in quality if r.bookings) / held_out
+    assert quality[0].auc > 0.75 and miss < 0.05
+    assert [r.bin for r in quality] == list(range(10))
 
-    scored, auc = analytics.no_show_risk_model(read_table(spark, sf_small, "appointments_raw"))
-    assert scored.where("no_show_probability < 0 OR no_show_probability > 1").count() == 0
-    assert auc > 0.5
+
+def test_no_show_model_scores_each_unseen_booking_once(spark, sf_small):
+    raw = read_table(spark, sf_small, "appointments_raw")
+    scored = queries.no_show_risk_model(spark, sf_small)
+    assert scored.where("no_show_probability BETWEEN 0 AND 1").count() == scored.select("appointment_id").distinct().count()
+    unknown = raw.where("coalesce(no_show, '') NOT IN ('Yes', 'No')").select("appointment_id").distinct()
+    assert unknown.count() > 0 and unknown.join(scored, "appointment_id", "left_anti").count() == 0
 
 
 def test_quarantine_split_is_complete(spark, sf_small):
