@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -14,6 +15,14 @@ KEPT_WORDS = 1_500_000
 # Unseen words that are encoded as one text.
 JOINED_WORDS = 256
 
+# Letters, after a space or none, and then ASCII punctuation but for the
+# apostrophe: every vocabulary here splits such a word between the two.
+_LETTERS_AND_MARKS = re.compile(r"( ?[^\W\d_]+)([!-&(-/:-@\[-`{-~]*)")
+# Byte-level vocabularies write each byte as one printable character: itself
+# where it is one in Latin-1, else the next one from U+0100 on.
+_HIDDEN_BYTES = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 255 and b != 173)]
+_BYTES_AS_TEXT = {b: 256 + n for n, b in enumerate(_HIDDEN_BYTES)}
+
 _LOOSE_SPACE = re.compile(r"\0| (?!\S)")
 
 
@@ -48,11 +57,33 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a Spark task has one core
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.words, self.kept = Tokenizer.from_file(path), words, {}
+        self.tokenizer, self.words, self.kept = Tokenizer.from_file(path), words, {"": b""}
+        self.letters = {}
         self.tokenizer.encode_special_tokens = True
         (self.between_id,) = self.tokenizer.encode(words.between, add_special_tokens=False).ids
 
     def _learn(self, new: set[str]) -> None:
+        parts = [(w, *found.groups()) for w in new if (found := _LETTERS_AND_MARKS.fullmatch(w))]
+        self._learn_letters(list({letters for _, letters, _ in parts} - self.letters.keys()))
+        parts = [part for part in parts if part[1] in self.letters]
+        whole = new.difference([word for word, _, _ in parts])
+        self._learn_any(whole.union([marks for _, _, marks in parts]) - self.kept.keys())
+        self.kept.update([(word, self.letters[letters] + self.kept[marks]) for word, letters, marks in parts])
+
+    def _learn_letters(self, words: list[str]) -> None:
+        """Gives runs of letters to the model at once; leaves those that normalise to more than letters."""
+        if not words:
+            return
+        written = "\n".join(words)
+        if self.tokenizer.normalizer:
+            written = self.tokenizer.normalizer.normalize_str(written).replace(" ", "\n")
+        as_bytes = written.encode().decode("latin-1").translate(_BYTES_AS_TEXT).split(chr(_BYTES_AS_TEXT[ord("\n")]))
+        tokenize = self.tokenizer.model.tokenize
+        for word, text, symbols in zip(words, written.split("\n"), as_bytes, strict=True):
+            if text.lstrip(" ").isalpha():
+                self.letters[word] = array("I", [token.id for token in tokenize(symbols)]).tobytes()
+
+    def _learn_any(self, new: set[str]) -> None:
         mark = self.words.between.strip(" ")
         plain = [w for w in new if len(w) > 1 and w.isprintable() and " " not in w[1:] and mark not in w]
         for at in range(0, len(plain), JOINED_WORDS):
@@ -70,7 +101,7 @@ class WordTokenizer:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         if len(self.kept) > KEPT_WORDS:
-            self.kept = {}
+            self.kept, self.letters = {"": b""}, {}
         cut = [self.words.cut(text) for text in texts]
         self._learn(set().union(*cut) - self.kept.keys())
         return [b"".join(map(self.kept.__getitem__, words)) for words in cut]

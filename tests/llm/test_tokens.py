@@ -1,6 +1,7 @@
 """Packing and token files, against plain encoding of whole texts."""
 
 import os
+import random
 import zlib
 from collections import defaultdict
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from clinicmart.llm.packing import pack_documents, packed_windows
 from clinicmart.llm.token_files import TokenFile, tokenized_corpus, write_token_files
+from clinicmart.llm.tokens import DROPPED_SPACE, LEADING_SPACE, WordTokenizer
 
 ROWS = [
     (4, "The quick  brown fox.\n  Jumps 'tis over\tthe lazy dog 0 1 2 "), (1, None), (2, ""), (9, " "), (3, "été à la plage " * 900),
@@ -91,3 +93,13 @@ def test_single_documents_and_damage(spark, folder, tmp_path):
     with pytest.raises(Exception):
         TokenFile(name).tokens(k)
     assert tokenized_corpus(docs.limit(0), path, folder=str(tmp_path / "none")).count() == 0
+
+
+@pytest.mark.parametrize("name, words", [("word_bpe_49k.json", DROPPED_SPACE), ("byte_bpe_50k.json", LEADING_SPACE)])
+def test_ids_by_word_equal_ids_of_whole_texts(folder, name, words):
+    # Made-up texts of letters that change or split when normalised, marks and spaces.
+    draw = random.Random(7)
+    texts = ["".join(draw.choices("aéß日İÅｶ \n.,'_!<≠́­²각क़יִΣσ0 9\t　", k=draw.randint(0, 14))) for _ in range(5000)]
+    by_word = WordTokenizer(f"{folder}/{name}", words)
+    whole_texts = by_word.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert by_word.encode(texts) == [np.array(found.ids, "<u4").tobytes() for found in whole_texts]
