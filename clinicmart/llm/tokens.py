@@ -64,10 +64,10 @@ class WordTokenizer:
 
     def _learn(self, new: set[str]) -> None:
         parts = [(w, *found.groups()) for w in new if (found := _LETTERS_AND_MARKS.fullmatch(w))]
-        self._learn_letters(list({letters for _, letters, _ in parts} - self.letters.keys()))
+        self._learn_letters(list({letters for _, letters, _ in parts}.difference(self.letters)))
         parts = [part for part in parts if part[1] in self.letters]
         whole = new.difference([word for word, _, _ in parts])
-        self._learn_any(whole.union([marks for _, _, marks in parts]) - self.kept.keys())
+        self._learn_any(whole.union([marks for _, _, marks in parts]).difference(self.kept))
         self.kept.update([(word, self.letters[letters] + self.kept[marks]) for word, letters, marks in parts])
 
     def _learn_letters(self, words: list[str]) -> None:
@@ -94,7 +94,7 @@ class WordTokenizer:
             if len(ends) == len(some):
                 ids = ids.tobytes()
                 self.kept.update((w, ids[4 * a + 4 : 4 * b]) for w, a, b in zip(some, [-1, *ends], ends))
-        rest = list(new - self.kept.keys())
+        rest = list(new.difference(self.kept))
         for word, found in zip(rest, self.tokenizer.encode_batch(rest, add_special_tokens=False)):
             self.kept[word] = np.array(found.ids, "<u4").tobytes()
 
@@ -103,7 +103,7 @@ class WordTokenizer:
         if len(self.kept) > KEPT_WORDS:
             self.kept, self.letters = {"": b""}, {}
         cut = [self.words.cut(text) for text in texts]
-        self._learn(set().union(*cut) - self.kept.keys())
+        self._learn(set().union(*cut).difference(self.kept))
         return [b"".join(map(self.kept.__getitem__, words)) for words in cut]
 
 
