@@ -1,16 +1,19 @@
 """Packing of documents into training sequences next to documents that read alike.
 
-Documents are cut into full windows and a remainder.  The remainders are dealt
-over shards; each shard holds an inverted index of its remainders, scored by
-BM25 with document frequencies of the whole corpus.  A seed opens a window and
-its best unused neighbours fill it; the last one is cut where the window ends
-and what is left of it stays in the index for a later window.
+Documents are cut into full windows and a remainder.  The remainders are put in
+order of content: each is compared with a fixed number of landmarks, remainders
+drawn from the whole corpus, and sorts by the ones it is most like, the nearest
+first.  Neighbours in that order share a shard, however many shards there are.
+Each shard holds an inverted index of its remainders, scored by BM25 with
+document frequencies of the whole corpus.  A seed opens a window and its best
+unused neighbours fill it; the last one is cut where the window ends and what
+is left of it stays in the index for a later window.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,30 +23,88 @@ from pyspark.sql import functions as F
 from clinicmart.llm.tokens import LEADING_SPACE, word_tokenizer
 from clinicmart.session import materialize
 
-# Remainders of one shard; an index of so many fits a task at any corpus size.
+# Remainders of one shard, more or less; their index fits a task at any corpus size.
 SHARD_SIZE = 4096
-# A seed asks with its terms of the highest weight.
-QUERY_TERMS = 12
+# Remainders that all others are compared with, and how many of the nearest make
+# up a place in the order: five numbers of eight bits fit a long beside TIE_BITS,
+# which split a group of any size that has equal neighbours.
+LANDMARKS, NEAREST, TIE_BITS = 256, 5, 23
+# Places drawn for each shard to find where it begins.
+DRAWN = 200
+# Terms in more than this share of a shard are scored for many seeds at once.
+COMMON, SEEDS = 1 / 16, 32
 K1, B = 1.2, 0.75
 
 
-def bm25_index(pieces: list[np.ndarray], idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list]:
-    """Postings of token ids: the start of each id's postings, their pieces and
-    BM25 weights, and for each piece its highest-weighted terms."""
+class Landmarks:
+    """Finds for token ids their place in the order of content."""
+
+    def __init__(self, pieces: list[np.ndarray], idf: np.ndarray):
+        self.idf = idf
+        known = np.unique(np.concatenate(pieces))
+        # Terms that no landmark has share the last row, which is zero.
+        self.row = np.full(len(idf), len(known))
+        self.row[known] = np.arange(len(known))
+        self.weight = np.zeros((len(known) + 1, len(pieces)), "f4")
+        for k, piece in enumerate(pieces):
+            terms, weight = self._weighted(piece)
+            self.weight[self.row[terms], k] = weight / max(float(np.linalg.norm(weight)), 1e-9)
+        # Landmarks that are alike get numbers next to each other.
+        alike, chain = self.weight.T @ self.weight, [0]
+        for _ in pieces[1:]:
+            alike[:, chain[-1]] = -1
+            chain.append(int(alike[chain[-1]].argmax()))
+        self.weight = self.weight[:, chain]
+
+    def _weighted(self, piece: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        terms, count = np.unique(piece, return_counts=True)
+        return terms, (self.idf[terms] * (1 + np.log(count))).astype("f4")
+
+    def place(self, piece: np.ndarray) -> int:
+        """The numbers of the nearest landmarks, the nearest in the highest bits."""
+        terms, weight = self._weighted(piece)
+        nearest = np.argsort(-(weight @ self.weight[self.row[terms]]), kind="stable")[:NEAREST]
+        return int.from_bytes(bytes(nearest.tolist()).ljust(NEAREST, b"\0"), "big")
+
+
+def bm25_scores(pieces: list[np.ndarray], idf: np.ndarray) -> Callable[[int], np.ndarray]:
+    """A function from a piece to the BM25 scores of all pieces for all its terms."""
     owner = np.repeat(np.arange(len(pieces)), [len(p) for p in pieces])
     pair, count = np.unique(np.concatenate(pieces).astype("i8") * len(pieces) + owner, return_counts=True)
     term, piece = pair // len(pieces), pair % len(pieces)
     size = np.array([len(p) for p in pieces])
     weight = idf[term] * count * (K1 + 1) / (count + K1 * (1 - B + B * size[piece] / size.mean()))
-    order = np.lexsort((-weight, piece))
-    bounds = np.searchsorted(piece[order], np.arange(len(pieces) + 1))
-    queries = [term[order[a : min(b, a + QUERY_TERMS)]] for a, b in zip(bounds, bounds[1:])]
-    return np.searchsorted(term, np.arange(len(idf) + 1)), piece, weight, queries
+    terms, number, n = np.unique(term, return_inverse=True, return_counts=True)
+    common = n > COMMON * len(pieces)
+    dense = np.zeros((len(pieces), np.count_nonzero(common)), "f4")
+    often = common[number]
+    dense[piece[often], (np.cumsum(common) - 1)[number[often]]] = weight[often]
+    held = np.zeros(dense.shape, "f4")
+    held[piece[often], (np.cumsum(common) - 1)[number[often]]] = 1
+    # Postings of the other terms, and these terms by piece.
+    number, piece, weight = number[~often], piece[~often], weight[~often]
+    starts = np.searchsorted(number, np.arange(len(terms) + 1)).tolist()
+    order = np.argsort(piece, kind="stable")
+    asked = np.split(number[order], np.searchsorted(piece[order], np.arange(1, len(pieces))))
+    block, scores = -1, dense
+
+    def score(k: int) -> np.ndarray:
+        nonlocal block, scores
+        if k // SEEDS != block:
+            block = k // SEEDS
+            scores = held[block * SEEDS : (block + 1) * SEEDS] @ dense.T
+        spans = [slice(starts[t], starts[t + 1]) for t in asked[k].tolist()]
+        if not spans:
+            return scores[k % SEEDS].astype("f8")
+        rare = np.bincount(np.concatenate([piece[s] for s in spans]), np.concatenate([weight[s] for s in spans]), len(pieces))
+        return rare + scores[k % SEEDS]
+
+    return score
 
 
 def packed_windows(pieces: list[np.ndarray], idf: np.ndarray, window: int) -> Iterator[list[tuple[int, int, int]]]:
     """Windows as lists of (piece, first token, end token) that use each token once."""
-    starts, owner, weight, queries = bm25_index(pieces, idf)
+    scores = bm25_scores(pieces, idf)
     left = np.array([len(p) for p in pieces])
     used = np.zeros(len(pieces), "i8")
     following = 0
@@ -62,10 +123,7 @@ def packed_windows(pieces: list[np.ndarray], idf: np.ndarray, window: int) -> It
         out = [place(following, window)]
         room = window - out[0][2] + out[0][1]
         if room:
-            spans = [slice(starts[t], starts[t + 1]) for t in queries[following]]
-            score = np.bincount(
-                np.concatenate([owner[s] for s in spans]), np.concatenate([weight[s] for s in spans]), len(pieces)
-            )
+            score = scores(following)
             score[left == 0] = -1
             best = np.argsort(-score)
             for k in best[: np.count_nonzero(left)].tolist():
@@ -83,6 +141,7 @@ def pack_documents(
     end_id: int = 0,
     id_col: str = "doc_id",
     text_col: str = "text",
+    shard_size: int = SHARD_SIZE,
 ) -> DataFrame:
     """Per piece: doc_id, start, length, ids_crc32, doc_tokens, sequence_id and offset.
 
@@ -135,14 +194,42 @@ def pack_documents(
     # One row per id of the vocabulary, and one with the sizes of the corpus.
     frequency = pieces.where("term is not null").groupBy("term").agg(F.sum("docs").alias("docs")).toPandas()
     sizes = pieces.agg(F.countDistinct("row").alias("docs"), F.count("ids").alias("short")).first()
-    shards = -(-sizes.short // SHARD_SIZE)
     n = np.zeros(int(frequency.term.max()) + 1 if len(frequency) else 1)
     n[frequency.term.to_numpy("i8")] = frequency.docs
     weights = spark.sparkContext.broadcast(np.log1p((sizes.docs - n + 0.5) / (n + 0.5)).astype("f4"))
 
+    # Copies of a remainder make one landmark.
+    drawn = pieces.where("ids is not null").groupBy("length", "ids_crc32").agg(F.min("row").alias("row"))
+    drawn = [r.row for r in drawn.orderBy(F.xxhash64("row")).limit(LANDMARKS).collect()]
+    drawn = pieces.where(F.col("row").isin(drawn) & F.col("ids").isNotNull()).orderBy("row").collect()
+    drawn = spark.sparkContext.broadcast([bytes(r.ids) for r in drawn])
+
+    def ordered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        landmarks = None
+        for batch in batches:
+            landmarks = landmarks or Landmarks([np.frombuffer(x, "<u4") for x in drawn.value], weights.value)
+            places = np.array([landmarks.place(np.frombuffer(x, "<u4")) for x in batch.column("ids").to_pylist()], "i8")
+            places = pa.array((places << TIE_BITS) + batch.column("tie").to_numpy())
+            yield pa.RecordBatch.from_arrays([places, *batch.columns[1:]], ["place", *batch.schema.names[1:]])
+
+    tie = F.pmod(F.xxhash64("row"), F.lit(1 << TIE_BITS)).alias("tie")
+    short = pieces.where("ids is not null").select(tie, "row", "doc_id", "start", "doc_tokens", "ids")
+    placed = f"place long, row long, doc_id {id_type}, start long, doc_tokens long, ids binary"
+    shards = max(1, round(sizes.short / shard_size))
+    cuts = np.array([], "i8")
+    if shards > 1:
+        some = short.where(F.pmod(F.xxhash64(F.lit(1), "row"), F.lit(shard_size)) < DRAWN).mapInArrow(ordered, placed)
+        cuts = np.quantile(some.select("place").toPandas().place, np.arange(1, shards) / shards, method="nearest")
+    begins = spark.sparkContext.broadcast(cuts)
+
+    def dealt(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in ordered(batches):
+            shard = np.searchsorted(begins.value, batch.column("place").to_numpy(), "right")
+            yield pa.RecordBatch.from_arrays([pa.array(shard, pa.int64()), *batch.columns], ["shard", *batch.schema.names])
+
     def pack(shard: pa.Table) -> pa.Table:
         number = shard.column("shard")[0].as_py()
-        shard = shard.sort_by([("row", "ascending")])
+        shard = shard.sort_by([("place", "ascending"), ("row", "ascending")])
         tokens = [np.frombuffer(x, "<u4") for x in shard.column("ids").to_pylist()]
         rows = []
         for k, parts in enumerate(packed_windows(tokens, weights.value, window)):
@@ -158,11 +245,6 @@ def pack_documents(
     full = pieces.where("ids is null and term is null").select(
         *names[:5], (F.monotonically_increasing_id() * 2 + 1).alias("sequence_id"), F.lit(0).cast("long").alias("offset")
     )
-    short = (
-        pieces.where("ids is not null")
-        .withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(max(1, shards))))
-        .select("shard", "row", "doc_id", "start", "doc_tokens", "ids")
-        .groupBy("shard")
-        .applyInArrow(pack, f"{head}, sequence long, offset long")
-    )
+    short = short.mapInArrow(dealt, f"shard long, {placed}").groupBy("shard")
+    short = short.applyInArrow(pack, f"{head}, sequence long, offset long")
     return full.unionByName(short.withColumn("sequence_id", F.col("sequence") * 2).drop("sequence"))

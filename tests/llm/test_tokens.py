@@ -63,6 +63,27 @@ def test_packing_takes_related_neighbours_first():
     assert [{piece for piece, _, _ in w} for w in windows] == [{0, 2}, {1, 3}]
 
 
+def test_related_documents_meet_across_many_shards(spark, folder):
+    draw = random.Random(3)
+    words = ["".join(draw.choices("abcdefgh", k=6)) for _ in range(600)]
+    # Document k is about subject k % 20, which has 30 words of its own.
+    texts = [" ".join(draw.choices(words[k % 20 * 30 :][:30], k=12)) for k in range(800)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    windows = defaultdict(list)
+    for r in pack_documents(docs, f"{folder}/byte_bpe_50k.json", window=256, shard_size=40).collect():
+        windows[r.sequence_id].append(r.doc_id % 20)
+    alike = sum(max(map(subjects.count, subjects)) for subjects in windows.values())
+    assert alike > 0.8 * sum(map(len, windows.values()))
+
+
+def test_a_seed_asks_with_all_its_terms():
+    # Twenty rare terms that only the seed has outweigh the one that it shares with the last piece.
+    seed, other = np.arange(21), np.arange(30, 51)
+    idf = np.where(np.arange(60) == 20, 1.0, 2.0)
+    windows = list(packed_windows([seed, other, np.append(other[:-1], 20)], idf, 42))
+    assert [piece for piece, _, _ in windows[0]] == [0, 2]
+
+
 def test_packing_of_an_empty_table(spark, folder):
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string"), f"{folder}/byte_bpe_50k.json").count() == 0
 
