@@ -1,4 +1,4 @@
-"""Repeated runs of lines, found in a suffix array over line ids.
+"""Repeated runs of lines and long single lines, found in a suffix array over line ids.
 
 Each line becomes an id, and each position in a document a suffix of ids.
 Suffixes are ranked by prefix doubling: the rank by 2n lines is the rank of the
@@ -7,7 +7,8 @@ other with a common prefix of enough lines form an interval; its first
 occurrence stays and the others are deleted.  Intervals of longer prefixes lie
 inside these, and where their runs overlap they make up the maximal repeated
 runs, so ranks beyond the shortest run that counts change nothing.  A suffix
-that is alone with its prefix leaves the next step.
+that is alone with its prefix leaves the next step.  A single line counts as a
+run if it has many words, so short lines that many documents share stay.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from clinicmart.operators.ranking import global_rank
 from clinicmart.session import materialize
 
 KEY = ["doc_id", "text_hash"]
+# Scripts without spaces between words: each of their characters counts as a word.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
 
 
 def _same_document(a: str, b: str) -> Column:
@@ -40,32 +43,39 @@ def _paired(suffixes: DataFrame, distance: int) -> DataFrame:
     return here.join(there, on).select(*columns).distinct()
 
 
-def repeated_runs(docs: DataFrame, shortest: int = 2) -> DataFrame:
+def _later(suffixes: DataFrame, *by: str) -> DataFrame:
+    """Suffixes that are equal in ``by`` to one that stands earlier."""
+    place = F.struct("doc_id", "text_hash", "at")
+    first = suffixes.groupBy(*by).agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    return suffixes.join(first, [*by]).where(~place.eqNullSafe(F.col("first")))
+
+
+def repeated_runs(docs: DataFrame, shortest: int = 2, words: int = 50) -> DataFrame:
     """``doc_id``, ``text_hash`` and ``at``, the lines to delete: every line in a
-    run of ``shortest`` lines that also occurs earlier, by id and then line."""
+    run of ``shortest`` lines, and every line of ``words`` words, that also
+    occurs earlier, by id and then line."""
     text = F.coalesce("text", F.lit(""))
     lines = docs.select("doc_id", F.xxhash64(text).alias("text_hash"), F.posexplode_outer(F.split(text, "\n")).alias("at", "line"))
     # Two independent hashes stand for a line.
-    ids = materialize(lines.select(*KEY, "at", F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b")))
+    long = F.col("line").rlike(rf"^\s*+(?:(?:[{UNSPACED}]|[^\s{UNSPACED}]++)\s*+){{{words}}}").alias("long")
+    ids = materialize(lines.select(*KEY, "at", F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b"), long))
     suffixes, width = _ranked(ids), 1
     while width < shortest:
         step = min(width, shortest - width)
         suffixes, width = _ranked(_paired(suffixes, step)), width + step
-    place = F.struct("doc_id", "text_hash", "at")
-    first = suffixes.groupBy("rank").agg(F.min(place).alias("first"))
-    later = suffixes.join(first, "rank").where(~place.eqNullSafe(F.col("first")))
     run = F.explode(F.sequence(F.col("at"), F.col("at") + shortest - 1))
-    return later.select(*KEY, run.alias("at")).distinct()
+    runs = _later(suffixes, "rank").select(*KEY, run.alias("at"))
+    return runs.unionByName(_later(ids.where("long"), "a", "b").select(*KEY, "at")).distinct()
 
 
-def without_repeated_runs(docs: DataFrame, shortest: int = 2) -> DataFrame:
+def without_repeated_runs(docs: DataFrame, shortest: int = 2, words: int = 50) -> DataFrame:
     """``doc_id``, ``text`` without repeated runs, ``n_lines``, ``n_removed`` and ``n_runs``.
 
     Lines end at line feeds.  A null text counts as one empty line.  Rows that
     repeat id and text are one document and share its result; null ids come
     first.  A document whose lines all go keeps an empty text.
     """
-    removed = repeated_runs(docs, shortest).groupBy(*KEY).agg(F.sort_array(F.collect_list("at")).alias("gone"))
+    removed = repeated_runs(docs, shortest, words).groupBy(*KEY).agg(F.sort_array(F.collect_list("at")).alias("gone"))
     text = F.coalesce("text", F.lit(""))
     whole = docs.select("doc_id", F.xxhash64(text).alias("text_hash"), text.alias("text"))
     joined = whole.alias("d").join(removed.alias("r"), _same_document("d", "r"), "left")

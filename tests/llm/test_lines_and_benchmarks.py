@@ -31,6 +31,15 @@ def test_line_runs_equal_brute_force(spark):
     assert without_repeated_runs(docs.limit(0)).collect() == []
 
 
+def test_long_single_lines_go_and_short_ones_stay(spark):
+    long, unspaced = " ".join(f"word{k}" for k in range(50)), "日本語の文" * 10
+    short = long.rsplit(" ", 1)[0]
+    texts = [long, f"a\n{long}\nb", long, f"{short}\nc", f"d\n{short}", unspaced, f"e\n{unspaced}", unspaced[1:], f"f\n{unspaced[1:]}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in without_repeated_runs(docs).collect()}
+    assert found == dict(enumerate([long, "a\nb", "", *texts[3:6], "e", *texts[7:]]))
+
+
 def test_benchmark_passages_with_changed_words(spark):
     draw = random.Random(6)
     words = ["".join(draw.choices("abcdefgh", k=5)) for _ in range(500)]
