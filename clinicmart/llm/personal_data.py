@@ -3,8 +3,10 @@
 Plain patterns find well-formed addresses and numbers.  These seed a graph of
 lexical patterns (the two words before an identifier) and instances (what
 stands there).  A lexical pattern is worth the mean worth of its instances, an
-instance the mean worth of its patterns, in a few rounds.  Patterns that end up
-worth enough then mark identifiers that no plain pattern knows.
+instance the mean worth of its patterns, in a few rounds.  Each round admits
+the patterns that stand before enough good instances, seeds or learned ones, so
+what one pattern finds leads to others.  Patterns that end up worth enough then
+mark identifiers that no plain pattern knows.
 """
 
 from __future__ import annotations
@@ -27,7 +29,8 @@ CANDIDATE = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+(?:\x20[0-9(][0-9().+-]*+(?!\S))*+"
 CONTEXT_WORDS = 2
 
 ROUNDS = 3
-# Different known instances that a lexical pattern needs, and the worth that it needs.
+# Different good instances that a lexical pattern needs, and the worth that makes
+# an instance or a pattern good.
 SUPPORT, CONFIDENCE = 3, 0.6
 
 
@@ -104,19 +107,18 @@ def learned_patterns(candidates: DataFrame) -> DataFrame:
     links = materialize(candidates.where("pattern != ''").groupBy("pattern", "instance").agg(F.max("known").alias("known")))
     seeds = links.where("known is not null").groupBy("instance").agg(F.max("known").alias("kind")).withColumn("worth", F.lit(1.0))
     sizes = links.groupBy("pattern").agg(F.count("*").alias("n"))
-    # Only patterns with enough seeds can ever be worth something.
-    told = links.where("known is not null").groupBy("pattern", F.col("known").alias("kind")).agg(F.count("*").alias("seeds"))
-    graph = materialize(
-        links.join(told.where(F.col("seeds") >= SUPPORT).join(sizes, "pattern"), "pattern").select("pattern", "kind", "instance", "n")
-    )
+    # Patterns with fewer instances can never be admitted.
+    graph = materialize(links.join(sizes.where(F.col("n") >= SUPPORT), "pattern").select("pattern", "instance", "n"))
     instances = seeds
     for _ in range(ROUNDS):
         patterns = (
-            graph.join(instances, ["instance", "kind"])
+            graph.join(instances, "instance")
             .groupBy("pattern", "kind")
-            .agg((F.sum("worth") / F.max("n")).alias("worth"))
+            .agg((F.sum("worth") / F.max("n")).alias("worth"), F.count_if(F.col("worth") >= CONFIDENCE).alias("good"))
+            .where(F.col("good") >= SUPPORT)
+            .drop("good")
         )
-        reached = graph.join(patterns, ["pattern", "kind"]).groupBy("instance", "kind").agg(F.avg("worth").alias("worth"))
+        reached = graph.join(patterns, "pattern").groupBy("instance", "kind").agg(F.avg("worth").alias("worth"))
         instances = seeds.unionByName(reached.join(seeds, "instance", "left_anti").select("instance", "kind", "worth"))
     out = materialize(patterns.where(F.col("worth") >= CONFIDENCE))
     release(links)

@@ -42,6 +42,15 @@ def test_base_spans_equal_plain_patterns(spark):
         assert [tuple(s) for s in r.base] == want, r.doc_id
 
 
+def test_learned_identifiers_lead_to_new_contexts(spark):
+    texts = [f"Please write to user{k}@mail.example.com today" for k in range(10)]
+    texts += [f"Please write to person{k}@intranet today" for k in range(5)]
+    texts += [f"You can mail me person{k}@intranet today" for k in range(6)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [tuple(s) for s in r.learned] for r in personal_data(docs).collect()}
+    assert found == {k: [(0, 16, 32)] if k >= 10 else [] for k in range(21)}
+
+
 def test_context_finds_unseen_identifiers(spark):
     rows = [(k, f"Please write to user{k}@mail.example.com today") for k in range(8)]
     rows += [(10, "please write to someone7@intranet soon"), (11, "It took the 3rd place"), (None, None)]
