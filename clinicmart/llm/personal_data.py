@@ -98,6 +98,28 @@ def _context(before: Column) -> Column:
     return F.array_join(F.slice(words, F.greatest(F.lit(1), F.size(words) - CONTEXT_WORDS + 1), CONTEXT_WORDS), " ")
 
 
+def _candidates(text: Column) -> Column:
+    """Words that may be identifiers: ``pattern``, ``instance``, ``start`` and ``end``.
+
+    The pattern leaves out other candidates, so all entries of a list have the
+    words before the list.
+    """
+
+    def described(done: Column, m: Column) -> Column:
+        bare = F.regexp_replace(m.found, r"[.,;:!?]+$", "")
+        before = F.concat_ws(" ", F.get(done, F.size(done) - 1).pattern, m.before)
+        here = F.struct(
+            _context(before).alias("pattern"),
+            F.lower(bare).alias("instance"),
+            m.start.alias("start"),
+            (m.start + F.length(bare)).alias("end"),
+        )
+        return F.concat(done, F.array(here))
+
+    none = F.array().cast("array<struct<pattern:string,instance:string,start:int,end:int>>")
+    return F.aggregate(_matches(text, CANDIDATE), none, described)
+
+
 def learned_patterns(candidates: DataFrame) -> DataFrame:
     """``pattern``, ``kind`` and ``worth`` of lexical patterns that are worth enough.
 
@@ -134,15 +156,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     base = F.when(F.col("text").rlike("[0-9@]"), F.concat(*base_spans("text").values()))
-    candidate = F.transform(
-        F.when(F.col("text").rlike("[0-9@]"), _matches(F.col("text"), CANDIDATE)),
-        lambda m: F.struct(
-            _context(m.before).alias("pattern"),
-            F.lower(F.regexp_replace(m.found, r"[.,;:!?]+$", "")).alias("instance"),
-            m.start.alias("start"),
-            (m.start + F.length(F.regexp_replace(m.found, r"[.,;:!?]+$", ""))).alias("end"),
-        ),
-    )
+    candidate = F.when(F.col("text").rlike("[0-9@]"), _candidates(F.col("text")))
     found = materialize(
         texts.select("doc_id", F.monotonically_increasing_id().alias("row"), base.alias("base"), candidate.alias("candidates"))
     )

@@ -51,6 +51,13 @@ def test_learned_identifiers_lead_to_new_contexts(spark):
     assert found == {k: [(0, 16, 32)] if k >= 10 else [] for k in range(21)}
 
 
+def test_every_entry_of_a_list_has_its_context(spark):
+    rows = [(k, f"Please write to user{k}@mail.example.com today") for k in range(10)]
+    rows += [(10, "write to a@intranet, b@intranet, c@intranet")]
+    found = {r.doc_id: r for r in personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [tuple(s) for s in found[10].learned] == [(0, 9, 19), (0, 21, 31), (0, 33, 43)]
+
+
 def test_context_finds_unseen_identifiers(spark):
     rows = [(k, f"Please write to user{k}@mail.example.com today") for k in range(8)]
     rows += [(10, "please write to someone7@intranet soon"), (11, "It took the 3rd place"), (None, None)]
