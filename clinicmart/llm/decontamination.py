@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Positions of equally long masks: 1 must agree, 0 may differ.
-MASKS = ("11010011", "10110101")
+# Positions of equally long masks: 1 must agree, 0 may differ.  Together they meet
+# every passage that is similar enough, wherever its changed words stand.
+MASKS = ("11010011", "10110101", "01001111", "11011100")
 SPAN = len(MASKS[0])
 # Words of a benchmark item that must stand in a row, all of them if it has fewer.
 RUN = 16

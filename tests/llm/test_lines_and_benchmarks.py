@@ -1,8 +1,9 @@
+import itertools
 import random
 
 from pyspark.sql import functions as F
 
-from clinicmart.llm.decontamination import benchmark_overlaps
+from clinicmart.llm.decontamination import MASKS, RUN, SIMILARITY, SPAN, benchmark_overlaps
 from clinicmart.llm.line_runs import without_repeated_runs
 
 
@@ -40,6 +41,17 @@ def test_long_single_lines_go_and_short_ones_stay(spark):
     assert found == dict(enumerate([long, "a\nb", "", *texts[3:6], "e", *texts[7:]]))
 
 
+def test_masks_meet_every_passage_that_is_similar_enough():
+    for length in range(SPAN, RUN + 1):
+        changes = max(n for n in range(length) if length - n >= length * SIMILARITY)
+        for changed in itertools.combinations(range(length), changes):
+            assert any(
+                all(mark == "0" or at + k not in changed for k, mark in enumerate(mask))
+                for mask in MASKS
+                for at in range(length - SPAN + 1)
+            ), (length, changed)
+
+
 def test_benchmark_passages_with_changed_words(spark):
     draw = random.Random(6)
     words = ["".join(draw.choices("abcdefgh", k=5)) for _ in range(500)]
