@@ -48,6 +48,13 @@ def positioned_seeds(texts: DataFrame, key: str) -> DataFrame:
     )
 
 
+def whole_seeds(texts: DataFrame, key: str, length: int) -> DataFrame:
+    """``key``, ``at`` and ``seed``, the hash of all ``length`` words from each position on."""
+    starts = F.sequence(F.lit(0), F.size("words") - length)
+    hashed = F.transform(starts, lambda at: F.xxhash64(F.slice("words", at + 1, length)))
+    return texts.where(F.size("words") >= length).select(key, F.posexplode_outer(hashed).alias("at", "seed"))
+
+
 def _cell_filter(found: DataFrame) -> DataFrame:
     """One row with an array of ``CELLS`` longs in which the bit of each seed is set."""
     spark = found.sparkSession
@@ -81,17 +88,21 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``first_word`` is where the item would begin in the document, from 0, and
     ``same_words`` the most agreeing words in one run.  Items of fewer words
-    than a mask are too short to tell and match nothing.  Null texts hold
-    nothing; rows with a null id are matched like others; rows that repeat an
+    than a mask match word for word only.  Null texts hold nothing; rows with a null id are matched like others; rows that repeat an
     id count as one document.
     """
     docs = docs.select("doc_id", words(F.col("text")).alias("words"))
-    items = benchmark.select("item_id", words(F.col("text")).alias("words")).where(F.size("words") >= SPAN)
-    wanted = positioned_seeds(items, "item_id").select("item_id", F.col("at").alias("item_at"), "seed")
+    items = benchmark.select("item_id", words(F.col("text")).alias("words")).where(F.size("words") > 0)
+    wanted, found = positioned_seeds(items, "item_id"), positioned_seeds(docs, "doc_id")
+    size = F.size("words").alias("size")
+    for r in items.select(size).where(F.col("size") < SPAN).distinct().collect():
+        wanted = wanted.unionByName(whole_seeds(items.where(size == r["size"]), "item_id", r["size"]))
+        found = found.unionByName(whole_seeds(docs, "doc_id", r["size"]))
+    wanted = wanted.select("item_id", F.col("at").alias("item_at"), "seed")
     # One row of fixed size.
     known = F.broadcast(_cell_filter(wanted))
     bit = F.expr("getbit(cells[cast(seed & %d as int)], cast(shiftrightunsigned(seed, 20) & 63 as int)) = 1" % (CELLS - 1))
-    hits = positioned_seeds(docs, "doc_id").join(known, bit).select("doc_id", "at", "seed")
+    hits = found.join(known, bit).select("doc_id", "at", "seed")
     laid = hits.join(wanted, "seed").select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
     items = items.select(F.col("item_id").alias("item"), F.col("words").alias("item_words"))
     laid = laid.join(items, F.col("item_id").eqNullSafe(F.col("item"))).withColumnRenamed("doc_id", "id").drop("item")

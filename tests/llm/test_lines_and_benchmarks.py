@@ -52,6 +52,14 @@ def test_masks_meet_every_passage_that_is_similar_enough():
             ), (length, changed)
 
 
+def test_short_benchmark_items_match_word_for_word(spark):
+    texts = ["so Who wrote  this book? asked", "who wrote that book?", "wrote this", "who", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, "Who wrote this book?"), (2, "wrote this"), (3, " ")], "item_id long, text string")
+    found = {tuple(r) for r in benchmark_overlaps(docs, items).collect()}
+    assert found == {(0, 1, 1, 4), (0, 2, 2, 2), (2, 2, 0, 2)}
+
+
 def test_benchmark_passages_with_changed_words(spark):
     draw = random.Random(6)
     words = ["".join(draw.choices("abcdefgh", k=5)) for _ in range(500)]
