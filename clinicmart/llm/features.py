@@ -40,7 +40,9 @@ def mixed(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(29))
 
 
-def text_slices(texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+def text_slices(
+    texts: pa.Array, most_bytes: int = SLICE_BYTES, most_rows: int = SLICE_ROWS
+) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """Runs of whole texts: their rows, their bytes, and where each begins and the last ends.
     ``texts`` has no nulls."""
     texts = texts.cast(pa.large_binary())
@@ -48,8 +50,8 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray
     content = np.frombuffer(texts.buffers()[2] or b"", "u1")
     row = 0
     while row < len(texts):
-        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, "right")) - 1)
-        end = min(end, row + SLICE_ROWS)
+        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + most_bytes, "right")) - 1)
+        end = min(end, row + most_rows)
         yield slice(row, end), content[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row]
         row = end
 

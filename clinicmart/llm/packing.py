@@ -20,17 +20,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinicmart.llm.tokens import LEADING_SPACE, word_tokenizer
+from clinicmart.llm.tokens import word_tokenizer
 from clinicmart.session import materialize
 
-# Remainders of one shard, more or less; their index fits a task at any corpus size.
+# Remainders of one shard; their index fits a task at any corpus size.
 SHARD_SIZE = 4096
 # Remainders that all others are compared with, and how many of the nearest make
 # up a place in the order: five numbers of eight bits fit a long beside TIE_BITS,
 # which split a group of any size that has equal neighbours.
 LANDMARKS, NEAREST, TIE_BITS = 256, 5, 23
-# Places drawn for each shard to find where it begins.
-DRAWN = 200
+# Documents that are encoded at once.
+ENCODED_ROWS = 2000
 # Terms in more than this share of a shard are scored for many seeds at once.
 COMMON, SEEDS = 1 / 16, 32
 K1, B = 1.2, 0.75
@@ -151,21 +151,21 @@ def pack_documents(
     packed like any other; an empty table gives no piece.
     """
     spark = docs.sparkSession
-    end = np.array([end_id], "<u4").tobytes()
+    end = np.array([end_id], "<u4")
     id_type = docs.schema[id_col].dataType.simpleString()
     head = f"doc_id {id_type}, start long, length long, ids_crc32 long, doc_tokens long"
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "row", "ids", "term", "docs"]
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, frequency, ids = word_tokenizer(tokenizer_file, LEADING_SPACE), None, None
+        tokenizer, frequency, ids = word_tokenizer(tokenizer_file), None, None
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part, rows = batch.slice(at, 500), []
+            for at in range(0, batch.num_rows, ENCODED_ROWS):
+                part, rows = batch.slice(at, ENCODED_ROWS), []
                 ids = part.column(0).type
-                found = tokenizer.encode(part.column(1).to_pylist())
+                found = tokenizer.encode(part.column(1))
                 for doc_id, row, tokens in zip(part.column(0).to_pylist(), part.column(2).to_pylist(), found):
-                    tokens += end
-                    terms, n = np.unique(np.frombuffer(tokens, "<u4")), len(tokens) // 4
+                    tokens = np.append(tokens, end)
+                    terms, n, tokens = np.unique(tokens), len(tokens), tokens.tobytes()
                     if frequency is None or terms[-1] >= len(frequency):
                         grown = np.zeros(max(tokenizer.tokenizer.get_vocab_size(), int(terms[-1]) + 1), "i8")
                         grown[: 0 if frequency is None else len(frequency)] = 0 if frequency is None else frequency
@@ -212,39 +212,42 @@ def pack_documents(
             places = pa.array((places << TIE_BITS) + batch.column("tie").to_numpy())
             yield pa.RecordBatch.from_arrays([places, *batch.columns[1:]], ["place", *batch.schema.names[1:]])
 
-    tie = F.pmod(F.xxhash64("row"), F.lit(1 << TIE_BITS)).alias("tie")
-    short = pieces.where("ids is not null").select(tie, "row", "doc_id", "start", "doc_tokens", "ids")
-    placed = f"place long, row long, doc_id {id_type}, start long, doc_tokens long, ids binary"
-    shards = max(1, round(sizes.short / shard_size))
-    cuts = np.array([], "i8")
-    if shards > 1:
-        some = short.where(F.pmod(F.xxhash64(F.lit(1), "row"), F.lit(shard_size)) < DRAWN).mapInArrow(ordered, placed)
-        cuts = np.quantile(some.select("place").toPandas().place, np.arange(1, shards) / shards, method="nearest")
-    begins = spark.sparkContext.broadcast(cuts)
-
-    def dealt(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in ordered(batches):
-            shard = np.searchsorted(begins.value, batch.column("place").to_numpy(), "right")
-            yield pa.RecordBatch.from_arrays([pa.array(shard, pa.int64()), *batch.columns], ["shard", *batch.schema.names])
-
-    def pack(shard: pa.Table) -> pa.Table:
-        number = shard.column("shard")[0].as_py()
-        shard = shard.sort_by([("place", "ascending"), ("row", "ascending")])
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = []
+        for batch in batches:
+            waiting.append(batch)
+            while sum(b.num_rows for b in waiting) >= shard_size:
+                rows = pa.Table.from_batches(waiting)
+                yield packed(rows.slice(0, shard_size))
+                waiting = rows.slice(shard_size).to_batches()
+        if waiting:
+            yield packed(pa.Table.from_batches(waiting))
+
+    def packed(shard: pa.Table) -> pa.RecordBatch:
+        shard = shard.combine_chunks()
         tokens = [np.frombuffer(x, "<u4") for x in shard.column("ids").to_pylist()]
         rows = []
-        for k, parts in enumerate(packed_windows(tokens, weights.value, window)):
+        for parts in packed_windows(tokens, weights.value, window):
             offset = 0
             for piece, a, b in parts:
-                rows.append((piece, a, b - a, zlib.crc32(tokens[piece][a:b]), number + shards * k, offset))
+                rows.append((piece, a, b - a, zlib.crc32(tokens[piece][a:b]), parts[0][0], offset))
                 offset += b - a
-        piece, start, length, crc, sequence, offset = (pa.array(x, pa.int64()) for x in zip(*rows))
+        piece, start, length, crc, seed, offset = (pa.array(x, pa.int64()) for x in zip(*rows))
         start = pa.compute.add(start, shard.column("start").take(piece))
         taken = [shard.column("doc_id").take(piece), start, length, crc, shard.column("doc_tokens").take(piece)]
-        return pa.Table.from_arrays([*taken, sequence, offset], [*names[:5], "sequence", "offset"])
+        # A remainder opens one window at most, so its row names the window.
+        out = pa.Table.from_arrays([*taken, shard.column("row").take(seed), offset], [*names[:5], "seed", "offset"])
+        return out.combine_chunks().to_batches()[0]
 
+    tie = F.pmod(F.xxhash64("row"), F.lit(1 << TIE_BITS)).alias("tie")
+    short = pieces.where("ids is not null").select(tie, "row", "doc_id", "start", "doc_tokens", "ids")
+    # Written first, because range partitioning reads its input twice.
+    placed = materialize(
+        short.mapInArrow(ordered, f"place long, row long, doc_id {id_type}, start long, doc_tokens long, ids binary")
+    )
+    short = placed.repartitionByRange("place").sortWithinPartitions("place", "row")
+    short = short.mapInArrow(pack, f"{head}, seed long, offset long").withColumn("sequence_id", F.col("seed") * 2)
     full = pieces.where("ids is null and term is null").select(
         *names[:5], (F.monotonically_increasing_id() * 2 + 1).alias("sequence_id"), F.lit(0).cast("long").alias("offset")
     )
-    short = short.mapInArrow(dealt, f"shard long, {placed}").groupBy("shard")
-    short = short.applyInArrow(pack, f"{head}, sequence long, offset long")
-    return full.unionByName(short.withColumn("sequence_id", F.col("sequence") * 2).drop("sequence"))
+    return full.unionByName(short.drop("seed"))

@@ -23,13 +23,15 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clinicmart.llm.tokens import DROPPED_SPACE, word_tokenizer
+from clinicmart.llm.tokens import word_tokenizer
 from clinicmart.session import materialize, run_folder
 
 SKIPPABLE_MAGIC, SEEKABLE_MAGIC, CHECKSUM_FLAG = 0x184D2A5E, 0x8F92EAB1, 0x80
 ENTRY = np.dtype([("stored", "<u4"), ("size", "<u4"), ("check", "<u4")])
 FOOTER = struct.Struct("<IBI")
 
+# Documents that are encoded at once.
+ENCODED_ROWS = 2000
 # Files that one reading task opens.
 FILES_PER_TASK = 1
 
@@ -124,14 +126,14 @@ def write_token_files(
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out, path, total, ids = None, f"{folder}/tokens-{uuid.uuid4().hex}.zst", 0, None
-        tokenizer = word_tokenizer(tokenizer_file, DROPPED_SPACE)
+        tokenizer = word_tokenizer(tokenizer_file)
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
+            for at in range(0, batch.num_rows, ENCODED_ROWS):
+                part = batch.slice(at, ENCODED_ROWS)
                 out, ids = out or TokenFileWriter(path), ids or part.column(0)
-                for doc_id, found in zip(part.column(0).to_pylist(), tokenizer.encode(part.column(1).to_pylist())):
-                    out.add(doc_id, found + end)
-                    total += len(found) // 4 + 1
+                for doc_id, found in zip(part.column(0).to_pylist(), tokenizer.encode(part.column(1))):
+                    out.add(doc_id, found.tobytes() + end)
+                    total += len(found) + 1
         if out:
             out.close(ids.type)
             row = [pa.array([path]), ids.slice(0, 1), pa.array([len(out.ids)], pa.int64()), pa.array([total], pa.int64())]

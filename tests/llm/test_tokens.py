@@ -6,12 +6,14 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from clinicmart.llm.packing import pack_documents, packed_windows
 from clinicmart.llm.token_files import TokenFile, tokenized_corpus, write_token_files
-from clinicmart.llm.tokens import DROPPED_SPACE, LEADING_SPACE, WordTokenizer
+from clinicmart.llm import tokens
+from clinicmart.llm.tokens import WordTokenizer
 
 ROWS = [
     (4, "The quick  brown fox.\n  Jumps 'tis over\tthe lazy dog 0 1 2 "), (1, None), (2, ""), (9, " "), (3, "été à la plage " * 900),
@@ -116,11 +118,16 @@ def test_single_documents_and_damage(spark, folder, tmp_path):
     assert tokenized_corpus(docs.limit(0), path, folder=str(tmp_path / "none")).count() == 0
 
 
-@pytest.mark.parametrize("name, words", [("word_bpe_49k.json", DROPPED_SPACE), ("byte_bpe_50k.json", LEADING_SPACE)])
-def test_ids_by_word_equal_ids_of_whole_texts(folder, name, words):
-    # Made-up texts of letters that change or split when normalised, marks and spaces.
+@pytest.mark.parametrize("block", [1 << 23, 300])
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_ids_by_word_equal_ids_of_whole_texts(folder, name, block, monkeypatch):
+    # Made-up texts of letters that change or split when normalised, marks and spaces; one is longer than a block.
+    monkeypatch.setattr(tokens, "BLOCK_BYTES", block)
     draw = random.Random(7)
-    texts = ["".join(draw.choices("aéß日İÅｶ \n.,'_!<≠́­²각क़יִΣσ0 9\t　", k=draw.randint(0, 14))) for _ in range(5000)]
-    by_word = WordTokenizer(f"{folder}/{name}", words)
+    signs = "aéß日İÅｶ \n.,'_!<≠́­²각क़יִΣσ0 9\t　(s×t\x1c\xa0"
+    texts = ["".join(draw.choices(signs, k=draw.randint(0, 14))) for _ in range(5000)]
+    texts += ["".join(draw.choices(signs, k=4000)), "it's said.  \n\n So (they) say " * 50]
+    by_word = WordTokenizer(f"{folder}/{name}")
     whole_texts = by_word.tokenizer.encode_batch(texts, add_special_tokens=False)
-    assert by_word.encode(texts) == [np.array(found.ids, "<u4").tobytes() for found in whole_texts]
+    for _ in range(2):
+        assert [ids.tolist() for ids in by_word.encode(pa.array(texts))] == [found.ids for found in whole_texts]
