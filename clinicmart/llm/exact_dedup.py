@@ -22,8 +22,10 @@ from clinicmart.session import materialize
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
-# Bytes of text that a task merges before it sends the copies on.
-MERGE_BYTES = 48 << 20
+# Bytes of text, and rows, that a task merges before it sends the copies on.
+MERGE_BYTES, MERGE_ROWS = 48 << 20, 200_000
+# Owners of texts that leave a task together.
+OWNERS_OUT = 10_000
 # Bytes of text that a trie holds before it spills its largest subtree.
 TRIE_BYTES = 128 << 20
 
@@ -127,7 +129,8 @@ def merged_texts(rows: Iterable[tuple], limit: int = TRIE_BYTES) -> Iterator[Nod
             pickle.dump((text, id_, copies, owners), spill[0])
             continue
         node = trie.insert(text)
-        node.id, node.copies, node.owners = smallest(node.id, id_), node.copies + copies, node.owners + owners
+        node.id, node.copies = smallest(node.id, id_), node.copies + copies
+        node.owners.extend(owners)
         if trie.bytes > limit and len(trie.root.children) > 1:
             sizes = {k: subtree_bytes(v) for k, v in trie.root.children.items()}
             branch = max(sizes, key=sizes.get)
@@ -169,7 +172,7 @@ def _merge_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             texts.setdefault(id(node), text)
             rows.append((id_, sha, node))
             size += len(text)
-            if size > MERGE_BYTES:
+            if size > MERGE_BYTES or len(rows) >= MERGE_ROWS:
                 yield out()
                 trie, rows, texts, size = PatriciaTrie(), [], {}, 0
     if rows:
@@ -186,17 +189,18 @@ def _merge_partitions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
             for text, slice_id, sha, copies in zip(*(c.to_pylist() for c in batch.columns[:4])):
                 yield text, slice_id, copies, [(slice_id, sha)]
 
+    def out() -> pa.RecordBatch:
+        columns = [pa.array(c, kind) for c, kind in zip(zip(*found), (ids, pa.string(), ids, pa.int64()))]
+        return pa.RecordBatch.from_arrays(columns, ["slice_id", "sha256", "keep_id", "group_size"])
+
+    found = []
     for node in merged_texts(rows()):
-        owners = sorted(set(node.owners), key=str)
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array([o[0] for o in owners], ids),
-                pa.array([o[1] for o in owners], pa.string()),
-                pa.array([node.id] * len(owners), ids),
-                pa.array([node.copies] * len(owners), pa.int64()),
-            ],
-            ["slice_id", "sha256", "keep_id", "group_size"],
-        )
+        found += [(*owner, node.id, node.copies) for owner in set(node.owners)]
+        if len(found) >= OWNERS_OUT:
+            yield out()
+            found = []
+    if found:
+        yield out()
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

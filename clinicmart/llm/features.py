@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes of text, and texts, that are hashed together.
-SLICE_BYTES, SLICE_ROWS = 1 << 20, 1024
+SLICE_BYTES, SLICE_ROWS = 1 << 19, 256
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)

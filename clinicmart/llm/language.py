@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinicmart.llm.features import letter_ngrams, text_slices
@@ -27,6 +27,7 @@ MOST_EXAMPLES = 1500
 # Share of the lowest cosine in a cluster that a text needs to belong there.
 SLACK = 0.7
 UNKNOWN = "und"
+NAMES = ["doc_id", "lang_pred", "score", "rejected"]
 
 
 class Centroids(NamedTuple):
@@ -93,35 +94,59 @@ def train_centroids(labelled: DataFrame, most: int = MOST_EXAMPLES) -> Centroids
         return pa.table(dict(zip(["lang", "vector", "lowest"], map(pa.array, columns))))
 
     rows = sample.groupBy("lang").applyInArrow(cluster, "lang string, vector binary, lowest double").collect()
+    # Groups come back in any order; ties between centroids go by language.
+    rows.sort(key=lambda r: (r.lang, bytes(r.vector)))
     release(sample)
     vectors = np.array([np.frombuffer(r.vector, "f4") for r in rows], "f4").reshape(-1, BUCKETS)
     return Centroids(idf, np.array([r.lang for r in rows]), vectors, np.array([r.lowest for r in rows]))
 
 
+def _predict(model: Centroids, texts: pa.Array, known: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The language, cosine and rejection of lower-case ``texts``; those not ``known`` have no letters."""
+    if not len(model.languages):
+        return pa.array([UNKNOWN] * len(texts), pa.string()), np.zeros(len(texts)), np.ones(len(texts), bool)
+    best, score = np.zeros(len(texts), "i8"), np.zeros(len(texts))
+    for rows, count in counts(texts):
+        near = unit_vectors(count, model.idf) @ model.vectors.T
+        best[rows], score[rows] = near.argmax(1), near.max(1)
+    score = np.where(known, score.clip(0, 1), 0)
+    names = np.where(known, model.languages[best], UNKNOWN)
+    return pa.array(names.tolist(), pa.string()), score, ~known | (score < model.lowest[best] * SLACK)
+
+
+def _with_text(docs: DataFrame, *columns: Column) -> DataFrame:
+    """``columns``, the text in lower case and whether it has letters."""
+    text = F.coalesce("text", F.lit(""))
+    return docs.select(*columns, F.lower(text).alias("lower"), text.rlike(r"\p{L}").alias("letters"))
+
+
 def languages(docs: DataFrame, model: Centroids) -> DataFrame:
     """``doc_id``, ``lang_pred``, ``score`` (the cosine) and ``rejected`` for every row.
 
     A null text and a text without letters are ``und``, score 0, and rejected;
-    so is every text if the model has no language.
+    so is every text if the model has no language.  Other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
         for batch in batches:
-            near = np.zeros((batch.num_rows, max(1, len(model.languages))))
-            if len(model.languages):
-                for rows, count in counts(batch.column(1)):
-                    near[rows] = unit_vectors(count, model.idf) @ model.vectors.T
-            best, known = near.argmax(1), batch.column(2).to_numpy(zero_copy_only=False) & (len(model.languages) > 0)
-            score = np.where(known, near.max(1).clip(0, 1), 0)
-            names = model.languages[best] if len(model.languages) else np.full(len(best), UNKNOWN)
-            far = ~known | (score < (model.lowest[best] * SLACK if len(model.languages) else 0))
-            columns = [batch.column(0), pa.array(np.where(known, names, UNKNOWN).tolist(), pa.string()), pa.array(score), pa.array(far)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang_pred", "score", "rejected"])
+            name, score, far = _predict(shared.value, batch.column(1), batch.column(2).to_numpy(zero_copy_only=False))
+            yield pa.RecordBatch.from_arrays([batch.column(0), name, pa.array(score), pa.array(far)], NAMES)
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    text = F.coalesce("text", F.lit(""))
-    return docs.select("doc_id", F.lower(text).alias("text"), text.rlike(r"\p{L}").alias("letters")).mapInArrow(
+    return _with_text(docs, F.col("doc_id")).mapInArrow(
         predict, f"doc_id {id_type}, lang_pred string, score double, rejected boolean"
     )
+
+
+def in_known_language(docs: DataFrame, model: Centroids) -> DataFrame:
+    """The rows of ``docs``, with all columns, that :func:`languages` doesn't reject, in one pass."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            *columns, lower, letters = batch.columns
+            _, _, far = _predict(shared.value, lower, letters.to_numpy(zero_copy_only=False))
+            yield pa.RecordBatch.from_arrays(columns, batch.schema.names[:-2]).filter(pa.array(~far))
+
+    return _with_text(docs, *docs.columns).mapInArrow(keep, docs.schema)
