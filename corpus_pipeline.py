@@ -8,7 +8,7 @@ return the documents they keep, with all columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicmart.llm import decontamination, exact_dedup, language, packing, simhash
@@ -17,32 +17,46 @@ from clinicmart.session import materialize, release
 from clinicmart.sources.tables import read_table
 
 
-def _only(docs: DataFrame, kept: DataFrame, how: str = "left_semi") -> DataFrame:
-    """The documents whose id is in ``kept``, or with ``left_anti`` is not."""
-    kept = kept.select(F.col("doc_id").alias("listed"))
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("listed")), how)
+def _name() -> Column:
+    """A document's id that also tells apart texts that share one.
+
+    It is text that sorts as ``doc_id`` does, nulls last, and only rows that
+    repeat both id and text have the same.
+    """
+    id_ = F.lpad(F.hex(F.col("doc_id").cast("long").bitwiseXOR(F.lit(-(2**63)))), 16, "0")
+    text = F.lpad(F.hex(F.xxhash64("text", F.col("text").isNull())), 16, "0")
+    return F.concat(F.coalesce(id_, F.lit("null")), text)
+
+
+def _named(docs: DataFrame) -> DataFrame:
+    return docs.select(_name().alias("doc_id"), "text")
+
+
+def _only(docs: DataFrame, listed: DataFrame, how: str = "left_semi") -> DataFrame:
+    """One row each of the documents whose name is in ``listed``, or with ``left_anti`` is not."""
+    rows = docs.withColumn("__name", _name())
+    listed = listed.select(F.col("doc_id").alias("__name"))
+    return rows.join(listed, "__name", how).dropDuplicates(["__name"]).select(*docs.columns)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that are like no language the corpus is labelled with."""
-    found = language.languages(docs, language.train_centroids(docs))
-    return _only(docs, found.where("rejected"), "left_anti")
+    return language.in_known_language(docs, language.train_centroids(docs))
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps one document of each group with equal texts."""
-    return _only(docs, exact_dedup.exact_duplicates(docs).where("kept"))
+    return _only(docs, exact_dedup.exact_duplicates(_named(docs)).where("kept"))
 
 
 def distinct_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps one document of each group of near duplicates."""
-    groups = simhash.near_duplicates(docs)
-    return _only(docs, groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    return _only(docs, simhash.near_duplicates(_named(docs)).where("doc_id = component_id"))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that hold a passage of a benchmark."""
-    found = decontamination.benchmark_overlaps(docs, read_table(spark, data_dir, "benchmark"))
+    found = decontamination.benchmark_overlaps(_named(docs), read_table(spark, data_dir, "benchmark"))
     return _only(docs, found, "left_anti")
 
 
