@@ -75,13 +75,17 @@ def quartile_of_rank(rank: F.Column, n: F.Column, quarters: int = 4, single: int
 def rank_and_bin(
     df: DataFrame, value: str, tie_breaker: str, out: str, quarters: int = 4, single: int = 3
 ) -> DataFrame:
-    """Add column ``out``: the quantile bin of each row's table-wide rank by ``value``."""
-    ranked, total = global_rank(df, value, tie_breaker, rank_col="__rank")
-    return (
+    """Add column ``out``: the quantile bin of each row's table-wide rank by ``value``.
+
+    A row without a value has no rank and no bin, and does not count for the others.
+    """
+    ranked, total = global_rank(df.where(F.col(value).isNotNull()), value, tie_breaker, rank_col="__rank")
+    binned = (
         ranked.crossJoin(F.broadcast(total))
         .withColumn(out, quartile_of_rank(F.col("__rank"), F.col("n"), quarters, single))
         .drop("__rank", "n")
     )
+    return binned.unionByName(df.where(F.col(value).isNull()).withColumn(out, F.lit(None).cast("int")))
 
 
 def prefix_max_before(df: DataFrame, order: str, value: str, out: str, num_partitions: int | None = None) -> DataFrame:

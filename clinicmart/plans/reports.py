@@ -34,7 +34,8 @@ def _whole() -> Window:
 def preview(raw: DataFrame, n: int = 5) -> DataFrame:
     """The first ``n`` distinct lines in file order (source_line)."""
     first = raw.select("source_line").distinct().orderBy("source_line").limit(n)
-    return distinct_lines(raw.join(first, "source_line", "left_semi"), "source_line").orderBy("source_line")
+    lines = raw.join(first, "source_line", "left_semi").select(*raw.columns)
+    return distinct_lines(lines, "source_line").orderBy("source_line")
 
 
 def column_profile(df: DataFrame) -> DataFrame:
@@ -427,3 +428,55 @@ def treatment_revenue_mix(fact: DataFrame) -> DataFrame:
     )
     share = C.percent(F.col("revenue_usd"), F.sum("revenue_usd").over(_whole()))
     return out.withColumn("revenue_pct", share).orderBy(F.desc("revenue_usd"), "treatment_category", "clinic_tier")
+
+
+def revenue_subtotals(fact: DataFrame) -> DataFrame:
+    """Appointments, attendance, patients and revenue by month, clinic and
+    treatment category, with every subtotal.
+
+    ``all_months``, ``all_clinics`` and ``all_categories`` tell a total from a
+    missing value.  Lines are first added up per cell and patient, so the eight
+    groupings repeat these sums and not the lines.
+    """
+    cells = fact.groupBy("appt_yearmonth", "clinic_id", "treatment_category", "patient_id").agg(
+        F.count(F.lit(1)).alias("appointments"),
+        F.count_if(F.col("no_show") == 0).alias("attended"),
+        F.sum(C.exact_money(F.col("revenue_usd"))).alias("revenue"),
+    )
+    totals = cells.cube("appt_yearmonth", "clinic_id", "treatment_category").agg(
+        (F.grouping("appt_yearmonth") == 1).alias("all_months"),
+        (F.grouping("clinic_id") == 1).alias("all_clinics"),
+        (F.grouping("treatment_category") == 1).alias("all_categories"),
+        F.sum("appointments").alias("appointments"),
+        F.sum("attended").alias("attended"),
+        F.count_distinct("patient_id").alias("patients"),
+        F.coalesce(F.sum("revenue").cast("double"), F.lit(0.0)).alias("revenue_usd"),
+    )
+    # Over no lines Spark still gives the grand total.
+    return totals.where("appointments is not null")
+
+
+# Values that a column's sketch keeps track of: an error of about 0.02% of the lines.
+TRACKED_VALUES = 10_000
+
+
+def frequent_values(df: DataFrame, least_share: float = 0.01) -> DataFrame:
+    """Values that fill at least ``least_share`` of a column, null left out, from one scan.
+
+    Each column has a sketch of bounded size (``approx_top_k``).  Every value
+    with that share appears; one just below it, by less than a tenth, may.
+    """
+    most = int(1.2 / least_share) + 8
+
+    def sketch(name: str) -> Column:
+        value = f"cast(`{name}` as string)"
+        return F.expr(f"approx_top_k({value}, {most}, {TRACKED_VALUES}) filter (where `{name}` is not null)")
+
+    found = df.agg(
+        *[F.struct(F.count(F.col(f"`{c}`")).alias("lines"), sketch(c).alias("top")).alias(f"c{k}") for k, c in enumerate(df.columns)]
+    )
+    columns = F.array(*[F.struct(F.lit(c).alias("name"), F.col(f"c{k}").alias("found")) for k, c in enumerate(df.columns)])
+    values = found.select(F.explode(columns).alias("c")).select("c.name", "c.found.lines", F.explode("c.found.top").alias("top"))
+    return values.where(F.col("top.count") >= F.col("lines") * (least_share * 0.95)).select(
+        F.col("name").alias("column_name"), F.col("top.item").alias("value"), F.col("top.count").alias("lines_estimate")
+    )

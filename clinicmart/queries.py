@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinicmart.plans import analytics, enrichment, jobs, marts, quality, reports, retention
+from clinicmart.plans import analytics, enrichment, jobs, marts, patient_spans, quality, reports, retention, visits
 from clinicmart.operators.lines import distinct_lines
 from clinicmart.session import materialize, run_folder, utc_session
 from clinicmart.sources.tables import read_table
@@ -334,3 +334,26 @@ def clinic_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def treatment_revenue_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.treatment_revenue_mix(fact_appointments(spark, data_dir))
+
+
+def revenue_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.revenue_subtotals(fact_appointments(spark, data_dir))
+
+
+def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.frequent_values(_raw(spark, data_dir))
+
+
+def patients_in_any_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = run_folder(utc_session(spark), "patient-spans")
+    for export in ("appointments_prior", "appointments_enriched", "appointments_raw"):
+        patient_spans.add_export(spark, read_table(spark, data_dir, export), folder)
+    return patient_spans.patients_in_spans(spark, folder)
+
+
+def time_to_return(spark: SparkSession, data_dir: str) -> DataFrame:
+    return visits.time_to_return(_crm(spark, data_dir, "visit_history"))
+
+
+def treatment_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    return visits.treatment_sequences(_crm(spark, data_dir, "visit_history"))

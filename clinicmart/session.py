@@ -80,3 +80,15 @@ def release(stage: DataFrame) -> None:
     path = stage.__dict__.pop("_stage_folder")
     files, where = _hadoop_path(stage.sparkSession, path)
     files.delete(where, True)
+
+
+def mark(spark: SparkSession, path: str) -> None:
+    """Make an empty file that tells later runs how far this one came."""
+    files, where = _hadoop_path(spark, path)
+    files.create(where).close()
+
+
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller made in this run."""
+    files, where = _hadoop_path(spark, folder)
+    files.delete(where, True)

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 from pyspark.sql.utils import AnalysisException
 
+from clinicmart.session import subfolders
+
 # Columns each input table must carry for the jobs that read it.
 RAW_COLUMNS = (
     "patient_id", "appointment_id", "gender", "scheduled_day", "appointment_day", "age",
@@ -110,21 +112,28 @@ def add_missing_columns(df: DataFrame, optional: dict[str, str | DataType], tabl
 def read_export_folder(spark: SparkSession, folder: str, pattern: str = "*.parquet") -> DataFrame:
     """Read every export file matching ``pattern`` in ``folder`` as one table.
 
-    Parquet and CSV exports are supported (by the pattern's extension); CSV
-    columns get the types of the raw export.  Raises ``FileNotFoundError`` when
-    the folder holds no matching file.
+    A name may be that of a file, at any depth, or of a folder that holds a
+    table's parts.  Parquet and CSV exports are supported (by the pattern's
+    extension); CSV columns get the types of the raw export.  Raises
+    ``FileNotFoundError`` when the folder holds no matching file.
     """
-    reader = spark.read.option("pathGlobFilter", pattern).option("recursiveFileLookup", "true")
-    try:
+    tables = [f"{folder}/{name}" for name in subfolders(spark, folder, pattern)]
+    # The part files of a folder that matches have names of their own.
+    by_part = any(subfolders(spark, table, "*") for table in tables)
+    reader = spark.read.option("recursiveFileLookup", "true")
+
+    def read(reader: DataFrameReader, paths: list[str]) -> DataFrame:
         if pattern.endswith(".csv"):
-            df = _typed(strip_column_names(_csv_reader(reader).csv(folder)), _LINE_TYPES)
-        else:
-            df = reader.parquet(folder)
+            return typed_columns(strip_column_names(csv_reader(reader).csv(paths)), _LINE_TYPES)
+        return strip_column_names(reader.parquet(*paths))
+
+    try:
+        df = read(reader, tables) if by_part else read(reader.option("pathGlobFilter", pattern), [folder])
     except AnalysisException as err:
         raise FileNotFoundError(f"no export file matching {pattern} in {folder}") from err
     if not df.inputFiles():
         raise FileNotFoundError(f"no export file matching {pattern} in {folder}")
-    return strip_column_names(df)
+    return df
 
 
 CSV_OPTIONS = {
@@ -159,18 +168,20 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     writer.option("nullValue", "").option("emptyValue", '""').csv(path)
 
 
-def _csv_reader(reader: DataFrameReader) -> DataFrameReader:
+def csv_reader(reader: DataFrameReader, fields_with_breaks: bool = True) -> DataFrameReader:
+    """A reader for what :func:`write_csv` writes.  Without line breaks inside
+    fields, several tasks can share a file."""
     for k, v in CSV_OPTIONS.items():
         reader = reader.option(k, v)
-    return reader.option("multiLine", "true").option("nullValue", _CSV_NULL_MARKER).option("emptyValue", "")
+    return reader.option("multiLine", fields_with_breaks).option("nullValue", _CSV_NULL_MARKER).option("emptyValue", "")
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a folder written by :func:`write_csv` with a declared schema."""
-    return _csv_reader(spark.read.schema(schema).option("mode", "FAILFAST")).csv(path)
+    return csv_reader(spark.read.schema(schema).option("mode", "FAILFAST")).csv(path)
 
 
-def _typed(df: DataFrame, types: dict[str, str]) -> DataFrame:
+def typed_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
     """Text columns of ``df`` cast to ``types`` by name; text that does not fit is NULL.
 
     Whole numbers may be written with a fraction or an exponent (``2.5E3``),
@@ -187,7 +198,7 @@ def _typed(df: DataFrame, types: dict[str, str]) -> DataFrame:
 
 def read_csv_table(spark: SparkSession, path: str, types: dict[str, str]) -> DataFrame:
     """Read CSV with a header, its columns in any order, as text but for ``types``."""
-    return _typed(strip_column_names(_csv_reader(spark.read).csv(path)), types)
+    return typed_columns(strip_column_names(csv_reader(spark.read).csv(path)), types)
 
 
 def with_file_order(df: DataFrame, order_col: str = "source_line") -> DataFrame:

@@ -279,3 +279,39 @@ def stream_late_lines(
     stream = open_stream(spark, landing_dir, schema, files_per_batch).dropDuplicates(["source_line"])
     _foreach(stream, process, checkpoint, trigger)
     return spark.read.parquet(f"{out_dir}/late").drop("batch")
+
+
+# --- first visits ---------------------------------------------------------------
+
+
+def stream_first_visits(
+    spark: SparkSession, landing_dir: str, schema: StructType, out_dir: str, checkpoint: str,
+    trigger: dict | None = None, files_per_batch: int | None = None,
+) -> DataFrame:
+    """Keep the list of every patient's first line while raw lines arrive, in any order.
+
+    Spark's state store holds the first line of each patient and the time of
+    the batch that brought it.  A batch writes only patients whose first line
+    came with it: new ones, and those for whom an earlier line of the file
+    arrived late.  Lines are merged before they are shuffled, so an account
+    with very many lines is no burden.  Returns :func:`first_visits`.
+    """
+    _prepare(spark)
+    lines = open_stream(spark, landing_dir, schema, files_per_batch).where(F.col("patient_id").isNotNull())
+    lines = lines.select("patient_id", "source_line", "appointment_id", "appointment_day", F.current_timestamp().alias("came"))
+    # A copy that comes later has a later time and so never replaces the line held.
+    line = F.struct("source_line", "appointment_id", "appointment_day", "came")
+    firsts = lines.groupBy("patient_id").agg(F.min(line).alias("first")).where(F.col("first.came") == F.current_timestamp())
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.select("patient_id", "first.*").drop("came").write.mode("overwrite").parquet(_version(f"{out_dir}/changes", batch_id))
+
+    _foreach(firsts, write, checkpoint, trigger, mode="update")
+    return first_visits(spark, out_dir)
+
+
+def first_visits(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every patient's first line, from the changes that :func:`stream_first_visits` wrote."""
+    changes = spark.read.parquet(f"{out_dir}/changes").groupBy("patient_id")
+    first = changes.agg(F.min(F.struct("source_line", "appointment_id", "appointment_day")).alias("first"))
+    return first.select("patient_id", "first.*")

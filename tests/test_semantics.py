@@ -186,3 +186,12 @@ def test_ordered_keys_keep_wide_numbers(spark):
     assert got["v119"] == ("V02", 881)
     assert got["v1"] == ("V120", 999)
     assert len(got) == 120
+
+
+def test_a_missing_measure_has_no_score_and_leaves_other_ranks_alone(spark):
+    rows = [(k, k, k, float(k)) for k in range(1, 7)]
+    schema = "patient_id long, recency_days int, frequency int, monetary double"
+    alone = {r.patient_id: tuple(r) for r in marts.score_rfm(spark.createDataFrame(rows, schema)).collect()}
+    both = {r.patient_id: tuple(r) for r in marts.score_rfm(spark.createDataFrame([*rows, (9, None, 3, 3.0)], schema)).collect()}
+    assert {k: v[4] for k, v in both.items() if k != 9} == {k: v[4] for k, v in alone.items()}
+    assert both[9][4] is None and both[9][7:] == (None, None)

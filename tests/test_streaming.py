@@ -80,3 +80,23 @@ def test_enrichment_stream_flags_late_copies_of_first_lines(spark, sf_tiny):
     got = jobs.stream_enrichment(spark, landing, raw.schema, f"{base}/out", f"{base}/ck")
     expected = enrichment.enrich(raw.unionByName(extra))
     assert _rows(got.select(*expected.columns)) == _rows(expected)
+
+
+def test_first_visits_stream_writes_only_changes(spark, sf_tiny):
+    raw = read_table(spark, sf_tiny, "appointments_raw")
+    base = tempfile.mkdtemp(prefix="stream-")
+    landing = f"{base}/landing"
+    n = raw.agg(F.max("source_line")).first()[0] + 1
+    early, late = raw.where(F.col("source_line") < n // 2), raw.where(F.col("source_line") >= n // 2)
+    # The second half of the file comes first, then copies of it, then the first half.
+    for part in (late, late, early):
+        part.coalesce(1).write.mode("append").parquet(landing)
+        got = jobs.stream_first_visits(spark, landing, raw.schema, f"{base}/out", f"{base}/ck")
+    firsts = (
+        raw.where("patient_id is not null").groupBy("patient_id")
+        .agg(F.min(F.struct("source_line", "appointment_id", "appointment_day")).alias("f")).select("patient_id", "f.*")
+    )
+    assert _rows(got) == _rows(firsts)
+    written = [spark.read.parquet(f"{base}/out/changes/v={k}") for k in range(3)]
+    patients = [part.where("patient_id is not null").select("patient_id").distinct().count() for part in (late, early)]
+    assert [part.count() for part in written] == [patients[0], 0, patients[1]]
