@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicmart.llm import exact_dedup as exact
-from clinicmart.llm import decontamination, language, line_runs, packing, personal_data, quality, repeats, simhash, token_files
+from clinicmart.llm import decontamination, language, line_runs, mixing, packing, personal_data, quality, repeats, simhash, token_files
 from clinicmart.sources.tables import read_table
 
 TOKENIZER_FOLDER = os.environ.get("TOKENIZER_DIR", "")
@@ -81,3 +81,8 @@ def personal_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
         personal_data.span_list(F.concat("base", "learned")).alias("spans"),
         F.size("learned").alias("n_learned"),
     )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a mix with weighted sources takes each document."""
+    return mixing.mixed(read_table(spark, data_dir, "documents"))
