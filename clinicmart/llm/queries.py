@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicmart.llm import exact_dedup as exact
-from clinicmart.llm import decontamination, language, line_runs, mixing, packing, personal_data, quality, repeats, simhash, token_files
+from clinicmart.llm import decontamination, language, line_runs, mixing, packing, personal_data, quality, repeats, simhash, source_divergence, token_files
 from clinicmart.sources.tables import read_table
 
 TOKENIZER_FOLDER = os.environ.get("TOKENIZER_DIR", "")
@@ -86,3 +86,8 @@ def personal_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often a mix with weighted sources takes each document."""
     return mixing.mixed(read_table(spark, data_dir, "documents"))
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and in which."""
+    return source_divergence.source_divergence(read_table(spark, data_dir, "documents"))
