@@ -141,19 +141,21 @@ def _pick(pool, idx: Column) -> Column:
     return F.element_at(F.array(*[F.lit(x) for x in pool]), idx)
 
 
-def identity_of(appointment_id: Column, seed: int) -> dict[str, Column]:
-    """Stand-in first name, last name and matching email, drawn per line."""
-    i_first = _index(K.FIRST_NAMES, H.uniform(seed, "first_name", appointment_id))
-    i_last = _index(K.LAST_NAMES, H.uniform(seed, "last_name", appointment_id))
-    i_domain = _index(K.EMAIL_DOMAINS, H.uniform(seed, "email_domain", appointment_id))
+def identity_of(
+    key: Column, seed: int, first_names: Sequence[str] = K.FIRST_NAMES, last_names: Sequence[str] = K.LAST_NAMES
+) -> dict[str, Column]:
+    """Stand-in first name, last name and matching email, drawn per ``key`` from the given pools."""
+    i_first = _index(first_names, H.uniform(seed, "first_name", key))
+    i_last = _index(last_names, H.uniform(seed, "last_name", key))
+    i_domain = _index(K.EMAIL_DOMAINS, H.uniform(seed, "email_domain", key))
     lo, hi = K.EMAIL_NUMBER_RANGE
-    number = (F.lit(lo) + F.floor(H.uniform(seed, "email_number", appointment_id) * F.lit(hi - lo + 1))).cast("int")
+    number = (F.lit(lo) + F.floor(H.uniform(seed, "email_number", key) * F.lit(hi - lo + 1))).cast("int")
     email = F.concat(
-        _pick([n.lower() for n in K.FIRST_NAMES], i_first), F.lit("."),
-        _pick([n.lower() for n in K.LAST_NAMES], i_last),
+        _pick([n.lower() for n in first_names], i_first), F.lit("."),
+        _pick([n.lower() for n in last_names], i_last),
         number.cast("string"), F.lit("@"), _pick(K.EMAIL_DOMAINS, i_domain),
     )
-    return {"first_name": _pick(K.FIRST_NAMES, i_first), "last_name": _pick(K.LAST_NAMES, i_last), "email": email}
+    return {"first_name": _pick(first_names, i_first), "last_name": _pick(last_names, i_last), "email": email}
 
 
 def enrich(

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinicmart.plans import analytics, enrichment, jobs, marts, patient_spans, quality, reports, retention, visits
+from clinicmart.plans import analytics, enrichment, jobs, marts, patient_spans, pseudonyms, quality, reports, retention, track_record, visits
 from clinicmart.operators.lines import distinct_lines
 from clinicmart.session import materialize, run_folder, utc_session
 from clinicmart.sources.tables import read_table
@@ -357,3 +357,12 @@ def time_to_return(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def treatment_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits.treatment_sequences(_crm(spark, data_dir, "visit_history"))
+
+
+def pseudonymised_crm(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pseudonyms.pseudonymised_crm(spark, _crm(spark, data_dir, "patient_roster"), _crm(spark, data_dir, "visit_history"))
+
+
+def booking_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    earlier = [read_table(spark, data_dir, name) for name in ("appointments_enriched", "appointments_prior")]
+    return track_record.booking_track_record(_raw(spark, data_dir), earlier)

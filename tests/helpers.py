@@ -8,7 +8,7 @@ import math
 import pandas as pd
 
 TABLES = (
-    "appointments_raw", "appointments_enriched", "clinic_catalog", "treatment_catalog",
+    "appointments_raw", "appointments_enriched", "appointments_prior", "clinic_catalog", "treatment_catalog",
     "patient_roster", "visit_history", "marketing_funnel",
 )
 
