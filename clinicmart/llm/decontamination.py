@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clinicmart.session import materialize
+
 # Positions of equally long masks: 1 must agree, 0 may differ.  Together they meet
 # every passage that is similar enough, wherever its changed words stand.
 MASKS = ("11010011", "10110101", "01001111", "11011100")
@@ -88,8 +90,10 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``first_word`` is where the item would begin in the document, from 0, and
     ``same_words`` the most agreeing words in one run.  Items of fewer words
-    than a mask match word for word only.  Null texts hold nothing; rows with a null id are matched like others; rows that repeat an
-    id count as one document.
+    than a mask match word for word only.  Null texts hold nothing; rows with a
+    null id are matched like others; rows that repeat an id count as one
+    document.  An empty table on either side gives no rows, and other columns
+    are ignored.
     """
     docs = docs.select("doc_id", words(F.col("text")).alias("words"))
     items = benchmark.select("item_id", words(F.col("text")).alias("words")).where(F.size("words") > 0)
@@ -104,11 +108,14 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     bit = F.expr("getbit(cells[cast(seed & %d as int)], cast(shiftrightunsigned(seed, 20) & 63 as int)) = 1" % (CELLS - 1))
     hits = found.join(known, bit).select("doc_id", "at", "seed")
     laid = hits.join(wanted, "seed").select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
+    # Written first: hits are few as a rule, and Spark then sees that it can send them to the documents.
+    laid = materialize(laid)
     items = items.select(F.col("item_id").alias("item"), F.col("words").alias("item_words"))
-    laid = laid.join(items, F.col("item_id").eqNullSafe(F.col("item"))).withColumnRenamed("doc_id", "id").drop("item")
+    laid = laid.withColumnRenamed("doc_id", "id")
     length = F.least(F.lit(RUN), F.size("same"))
     return (
         docs.join(laid, F.col("doc_id").eqNullSafe(F.col("id")))
+        .join(items, F.col("item_id").eqNullSafe(F.col("item")))
         .select("doc_id", "item_id", F.col("shift").alias("first_word"), _agreeing("words", "item_words", "shift").alias("same"))
         .select("doc_id", "item_id", "first_word", length.alias("length"), _most_in_a_run("same", length).alias("same_words"))
         .where(F.col("same_words") >= F.col("length") * SIMILARITY)
