@@ -33,10 +33,9 @@ def _named(docs: DataFrame) -> DataFrame:
 
 
 def _only(docs: DataFrame, listed: DataFrame, how: str = "left_semi") -> DataFrame:
-    """One row each of the documents whose name is in ``listed``, or with ``left_anti`` is not."""
+    """The documents whose name is in ``listed``, or with ``left_anti`` is not."""
     rows = docs.withColumn("__name", _name())
-    listed = listed.select(F.col("doc_id").alias("__name"))
-    return rows.join(listed, "__name", how).dropDuplicates(["__name"]).select(*docs.columns)
+    return rows.join(listed.select(F.col("doc_id").alias("__name")), "__name", how)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -46,18 +45,20 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps one document of each group with equal texts."""
-    return _only(docs, exact_dedup.exact_duplicates(_named(docs)).where("kept"))
+    kept = _only(docs, exact_dedup.exact_duplicates(_named(docs)).where("kept"))
+    return kept.dropDuplicates(["__name"]).select(*docs.columns)
 
 
 def distinct_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps one document of each group of near duplicates."""
-    return _only(docs, simhash.near_duplicates(_named(docs)).where("doc_id = component_id"))
+    return _only(docs, simhash.near_duplicates(_named(docs)).where("doc_id = component_id")).select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that hold a passage of a benchmark."""
     found = decontamination.benchmark_overlaps(_named(docs), read_table(spark, data_dir, "benchmark"))
-    return _only(docs, found, "left_anti")
+    # Written first, so that a short list goes to the documents and they stay where they are.
+    return _only(docs, materialize(found.select("doc_id").distinct()), "left_anti").select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
