@@ -95,7 +95,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     document.  An empty table on either side gives no rows, and other columns
     are ignored.
     """
-    docs = docs.select("doc_id", words(F.col("text")).alias("words"))
+    texts = docs.select("doc_id", "text")
+    docs = texts.select("doc_id", words(F.col("text")).alias("words"))
     items = benchmark.select("item_id", words(F.col("text")).alias("words")).where(F.size("words") > 0)
     wanted, found = positioned_seeds(items, "item_id"), positioned_seeds(docs, "doc_id")
     size = F.size("words").alias("size")
@@ -112,6 +113,9 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     laid = materialize(laid)
     items = items.select(F.col("item_id").alias("item"), F.col("words").alias("item_words"))
     laid = laid.withColumnRenamed("doc_id", "id")
+    # Only documents with a hit are split into words again.
+    docs = texts.join(laid.select("id").distinct(), F.col("doc_id").eqNullSafe(F.col("id")), "left_semi")
+    docs = docs.select("doc_id", words(F.col("text")).alias("words"))
     length = F.least(F.lit(RUN), F.size("same"))
     return (
         docs.join(laid, F.col("doc_id").eqNullSafe(F.col("id")))
