@@ -4,7 +4,7 @@ import random
 from pyspark.sql import functions as F
 
 from clinicmart.llm.decontamination import MASKS, RUN, SIMILARITY, SPAN, benchmark_overlaps
-from clinicmart.llm.line_runs import without_repeated_runs
+from clinicmart.llm.line_runs import repeated_runs, without_repeated_runs
 
 
 def without_runs(rows, shortest):
@@ -32,6 +32,23 @@ def test_line_runs_equal_brute_force(spark):
     assert without_repeated_runs(docs.limit(0)).collect() == []
 
 
+def test_runs_name_their_first_occurrence_and_whole_length(spark):
+    song = [f"line {k}" for k in range(11)]
+    rows = [
+        (1, "\n".join(["x", *song, "y"])),
+        (2, "\n".join(song[3:])),
+        (3, "\n".join(["z", *song[:7], "other", *song[8:10]])),
+        (3, "\n".join(["z", *song[:7], "other", *song[8:10]])),
+        (None, "\n".join(["v", *song[9:]])),
+        (4, "line 5\nnew\nline 6"),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {(r.doc_id, r.at, r.length, r["first"].doc_id, r["first"].at) for r in repeated_runs(docs).collect()}
+    # A null id comes first, so its two lines are the first occurrence of the song's end.
+    assert found == {(1, 10, 2, None, 1), (2, 0, 8, 1, 4), (2, 6, 2, None, 1), (3, 1, 7, 1, 1), (3, 9, 2, 1, 9)}
+    assert [r.n_removed for r in without_repeated_runs(docs).where("doc_id = 3").collect()] == [9, 9]
+
+
 def test_long_single_lines_go_and_short_ones_stay(spark):
     long, unspaced = " ".join(f"word{k}" for k in range(50)), "日本語の文" * 10
     short = long.rsplit(" ", 1)[0]
