@@ -5,12 +5,15 @@ lexical patterns (the two words before an identifier) and instances (what
 stands there).  A lexical pattern is worth the mean worth of its instances, an
 instance the mean worth of its patterns, in a few rounds.  Each round admits
 the patterns that stand before enough good instances, seeds or learned ones, so
-what one pattern finds leads to others.  Patterns that end up worth enough then
-mark identifiers that no plain pattern knows.
+what one pattern finds leads to others.  What patterns of enough worth find
+joins the seeds, and the rounds start again until no further pattern is worth
+enough.  These patterns mark identifiers that no plain pattern knows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +30,8 @@ KINDS = {
 # A word with a digit or an at sign, and the numbers that follow it.
 CANDIDATE = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+(?:\x20[0-9(][0-9().+-]*+(?!\S))*+"
 CONTEXT_WORDS = 2
+# Finds that are appended one by one before they are put away together.
+SLICE = 64
 
 ROUNDS = 3
 # Different good instances that a lexical pattern needs, and the worth that makes
@@ -34,6 +39,26 @@ ROUNDS = 3
 SUPPORT, CONFIDENCE = 3, 0.6
 
 
+def _scanned(items: Column, none: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """What ``step`` makes of all items in turn; it gets what is done, of which it may read the last, and appends one.
+
+    Appending copies an array, so only short ones grow, and time doesn't grow
+    with the square of the items.
+    """
+    def added(done: Column, part: Column) -> Column:
+        last = F.slice(F.coalesce(F.get(done, F.size(done) - 1), none), -1, 1)
+        both = F.aggregate(part, last, step)
+        return F.concat(done, F.array(F.slice(both, F.size(last) + 1, F.size(part))))
+
+    def scanned(every: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(every), F.lit(1)), F.lit(SLICE))
+        slices = F.transform(starts, lambda k: F.slice(every, k, SLICE))
+        return F.flatten(F.aggregate(slices, F.slice(F.array(none), 1, 0), added))
+
+    # As the variable of a function, the items are computed once and not for each slice.
+    return F.get(F.transform(F.array(items), scanned), 0)
+
+
 def _matches(text: Column, pattern: str) -> Column:
     """Leftmost matches with the text before each: ``before``, ``found``, ``start``, ``end``."""
     pieces, found = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
@@ -46,7 +71,7 @@ def _matches(text: Column, pattern: str) -> Column:
         return F.concat(done, F.array(here))
 
     none = F.array().cast("array<struct<before:string,found:string,start:int,end:int>>")
-    return F.aggregate(pairs, none, placed)
+    return _scanned(pairs, none, placed)
 
 
 def _digits(found: Column) -> Column:
@@ -94,8 +119,9 @@ def _span(k: int):
 
 def _context(before: Column) -> Column:
     """The last words of what stands before, in lower case."""
-    words = F.filter(F.split(F.lower(F.right(before, F.lit(80))), r"\s+"), lambda w: w != "")
-    return F.array_join(F.slice(words, F.greatest(F.lit(1), F.size(words) - CONTEXT_WORDS + 1), CONTEXT_WORDS), " ")
+    # Read backwards, so that a long text isn't searched from its start.
+    last = F.regexp_extract(F.reverse(before), rf"^\s*+(\S++(?:\s++\S++){{0,{CONTEXT_WORDS - 1}}})", 1)
+    return F.lower(F.regexp_replace(F.reverse(last), r"\s+", " "))
 
 
 def _candidates(text: Column) -> Column:
@@ -117,20 +143,11 @@ def _candidates(text: Column) -> Column:
         return F.concat(done, F.array(here))
 
     none = F.array().cast("array<struct<pattern:string,instance:string,start:int,end:int>>")
-    return F.aggregate(_matches(text, CANDIDATE), none, described)
-
+    return _scanned(_matches(text, CANDIDATE), none, described)
 
-def learned_patterns(candidates: DataFrame) -> DataFrame:
-    """``pattern``, ``kind`` and ``worth`` of lexical patterns that are worth enough.
 
-    ``candidates`` has ``pattern``, ``instance`` and ``known``, the kind of a
-    seed or null.  Each pair of pattern and instance counts once.
-    """
-    links = materialize(candidates.where("pattern != ''").groupBy("pattern", "instance").agg(F.max("known").alias("known")))
-    seeds = links.where("known is not null").groupBy("instance").agg(F.max("known").alias("kind")).withColumn("worth", F.lit(1.0))
-    sizes = links.groupBy("pattern").agg(F.count("*").alias("n"))
-    # Patterns with fewer instances can never be admitted.
-    graph = materialize(links.join(sizes.where(F.col("n") >= SUPPORT), "pattern").select("pattern", "instance", "n"))
+def _weighed(graph: DataFrame, seeds: DataFrame) -> DataFrame:
+    """``pattern``, ``kind`` and ``worth`` of the patterns admitted after a few rounds from the seeds."""
     instances = seeds
     for _ in range(ROUNDS):
         patterns = (
@@ -142,10 +159,31 @@ def learned_patterns(candidates: DataFrame) -> DataFrame:
         )
         reached = graph.join(patterns, "pattern").groupBy("instance", "kind").agg(F.avg("worth").alias("worth"))
         instances = seeds.unionByName(reached.join(seeds, "instance", "left_anti").select("instance", "kind", "worth"))
-    out = materialize(patterns.where(F.col("worth") >= CONFIDENCE))
+    return patterns
+
+
+def learned_patterns(candidates: DataFrame) -> DataFrame:
+    """``pattern``, ``kind`` and ``worth`` of lexical patterns that are worth enough.
+
+    ``candidates`` has ``pattern``, ``instance`` and ``known``, the kind of a
+    seed or null.  Each pair of pattern and instance counts once.
+    """
+    links = materialize(candidates.where("pattern != ''").groupBy("pattern", "instance").agg(F.max("known").alias("known")))
+    seeds = links.where("known is not null").groupBy("instance").agg(F.max("known").alias("kind")).withColumn("worth", F.lit(1.0))
+    sizes = links.groupBy("pattern").agg(F.count("*").alias("n"))
+    # Patterns with fewer instances can never be admitted.
+    graph = materialize(links.join(sizes.where(F.col("n") >= SUPPORT), "pattern").select("pattern", "instance", "n"))
+    known = 0
+    while True:
+        good = materialize(_weighed(graph, seeds).where(F.col("worth") >= CONFIDENCE))
+        if (n := good.count()) <= known:
+            break
+        known = n
+        found = graph.join(good, "pattern").groupBy("instance").agg(F.max_by("kind", "worth").alias("kind"))
+        seeds = materialize(seeds.unionByName(found.join(seeds, "instance", "left_anti").withColumn("worth", F.lit(1.0))))
     release(links)
     release(graph)
-    return out
+    return good
 
 
 def personal_data(docs: DataFrame) -> DataFrame:

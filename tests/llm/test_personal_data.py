@@ -65,3 +65,23 @@ def test_context_finds_unseen_identifiers(spark):
     assert [tuple(s) for s in found[10].learned] == [(0, 16, 33)]
     assert all(not r.learned for k, r in found.items() if k != 10)
     assert personal_data(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_contexts_are_learned_until_no_more_follow(spark):
+    texts = [f"Please write to user{k}@mail.example.com today" for k in range(10)]
+    texts += [f"Please write to person{k}@intranet today" for k in range(5)]
+    texts += [f"You can mail me person{k}@intranet" for k in range(5)] + [f"You can mail me helper{k}@intranet" for k in range(3)]
+    texts += [f"At night they ring helper{k}@intranet" for k in range(3)] + ["At night they ring porter7@intranet"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [tuple(s) for s in r.learned] for r in personal_data(docs).collect()}
+    assert found[len(texts) - 1] == [(0, 19, 35)]
+    assert all(bool(spans) == (k >= 10) for k, spans in found.items())
+
+
+def test_texts_with_many_finds(spark):
+    long = "x" * 100
+    texts = [" ".join(f"{long} to u{k}@mail.example.com" for k in range(n)) for n in (63, 64, 65, 200)]
+    texts += [f"{long} to someone@intranet"]
+    for r in personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect():
+        assert [tuple(s) for s in r.base] == [(0, *m.span()) for m in re.finditer(PLAIN["email"], texts[r.doc_id])]
+        assert len(r.learned) == (r.doc_id == 4)
