@@ -45,6 +45,7 @@ def _scanned(items: Column, none: Column, step: Callable[[Column, Column], Colum
     Appending copies an array, so only short ones grow, and time doesn't grow
     with the square of the items.
     """
+
     def added(done: Column, part: Column) -> Column:
         last = F.slice(F.coalesce(F.get(done, F.size(done) - 1), none), -1, 1)
         both = F.aggregate(part, last, step)
