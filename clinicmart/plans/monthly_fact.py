@@ -40,9 +40,10 @@ def refresh_months(spark: SparkSession, enriched: DataFrame, clinics: DataFrame,
     written = new.select("appt_yearmonth").distinct()
     months = sorted(r.appt_yearmonth for r in written.collect())
     if months:
-        whole = new
+        # Only new rows are gathered by month; stored ones are read by month already.
+        whole = new.hint("rebalance", STORED_BY["fact"])
         if stored is not None:
-            whole = new.unionByName(stored.where(F.col("appt_yearmonth").isin(months)))
+            whole = whole.unionByName(stored.where(F.col("appt_yearmonth").isin(months)))
         log = written.select(F.col("appt_yearmonth").alias("month"), F.lit(int(delivery)).alias("delivery"))
         replace_partitions(spark, folder, {"fact": whole, "deliveries": log}, STORED_BY)
     release(new)

@@ -33,7 +33,7 @@ def _put_in_place(spark: SparkSession, folder: str, staged: str, by: Mapping[str
     for name, column in by.items():
         rows = read_partitions(spark, f"{staged}/{name}", column)
         if rows is not None:
-            writer = rows.hint("rebalance", column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             writer.partitionBy(column).parquet(f"{folder}/{name}")
     mark(spark, f"{staged}/{_IN_PLACE}")
 
@@ -41,11 +41,12 @@ def _put_in_place(spark: SparkSession, folder: str, staged: str, by: Mapping[str
 def replace_partitions(spark: SparkSession, folder: str, tables: Mapping[str, DataFrame], by: Mapping[str, str]) -> None:
     """Replace the partitions of ``tables`` that their rows belong to; others keep their files.
 
-    ``by`` names the partition column of each table in ``folder``.
+    ``by`` names the partition column of each table in ``folder``.  Rows aren't
+    shuffled: a task writes one file for each partition it has rows of.
     """
     staged = f"{folder}/_staged-{uuid.uuid4().hex[:12]}"
     for name, rows in tables.items():
-        rows.hint("rebalance", by[name]).write.partitionBy(by[name]).parquet(f"{staged}/{name}")
+        rows.write.partitionBy(by[name]).parquet(f"{staged}/{name}")
     mark(spark, f"{staged}/{_WRITTEN}")
     _put_in_place(spark, folder, staged, by)
     remove_own(spark, staged)

@@ -53,3 +53,20 @@ def test_a_run_that_failed_is_finished_by_the_next(spark, tables, tmp_path, monk
     before = files(folder)
     partitions.finish_replacements(spark, folder, monthly_fact.STORED_BY)
     assert files(folder) == before
+
+
+def test_stored_rows_are_not_shuffled_again(spark, tables, tmp_path, monkeypatch):
+    enriched, clinics = tables
+    folder, plans = str(tmp_path / "fact"), []
+    monthly_fact.refresh_months(spark, enriched.where("appointment_id % 2 = 0"), clinics, folder, 1)
+    replace = monthly_fact.replace_partitions
+
+    def spy(spark, folder, tables, by):
+        plans.append(tables["fact"]._jdf.queryExecution().optimizedPlan().toString())
+        replace(spark, folder, tables, by)
+
+    monkeypatch.setattr(monthly_fact, "replace_partitions", spy)
+    monthly_fact.refresh_months(spark, enriched, clinics, folder, 2)
+    (plan,) = plans
+    assert plan.index("Union") < plan.index("RebalancePartitions")
+    assert rows(monthly_fact.stored_fact(spark, folder)) == rows(marts.fact_appointments(enriched, clinics))
