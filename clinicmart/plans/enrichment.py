@@ -171,9 +171,18 @@ def enrich(
     """
     require_columns(raw, RAW_COLUMNS, "appointments_raw")
     aid = F.col("appointment_id")
+    # Lines are flagged first, so that only their own columns are shuffled.
+    if first_lines is None:
+        flagged = flag_first_in_order(raw, "patient_id", "source_line", flag="__first")
+    else:
+        marks = first_lines.select(
+            F.col("patient_id").alias("__fp"), F.col("source_line").alias("__fl"), F.lit(True).alias("__mark")
+        )
+        cond = F.col("patient_id").eqNullSafe(F.col("__fp")) & (F.col("source_line") == F.col("__fl"))
+        flagged = raw.join(marks, cond, "left").withColumn("__first", F.coalesce(F.col("__mark"), F.lit(False)))
     # Hashes and draws are computed once as columns: each is read by many
     # branches of a choice, and Spark does not share work between branches.
-    base = raw.withColumns(
+    base = flagged.withColumns(
         {
             "__bucket": hash_bucket(F.col("patient_id")),
             "__u_treatment": H.uniform(seed, "treatment", aid),
@@ -195,16 +204,8 @@ def enrich(
             "__price": base_price_of(F.col("__treatment"), catalogue),
         }
     )
-    if first_lines is None:
-        flagged = flag_first_in_order(base, "patient_id", "source_line", flag="__first")
-    else:
-        marks = first_lines.select(
-            F.col("patient_id").alias("__fp"), F.col("source_line").alias("__fl"), F.lit(True).alias("__mark")
-        )
-        cond = F.col("patient_id").eqNullSafe(F.col("__fp")) & (F.col("source_line") == F.col("__fl"))
-        flagged = base.join(marks, cond, "left").withColumn("__first", F.coalesce(F.col("__mark"), F.lit(False)))
     ident = identity_of(aid, seed)
-    return flagged.select(
+    return base.select(
         *[F.col(c) for c in raw.columns],
         F.col("__clinic").alias("clinic_id"),
         clinic_name_of(F.col("__clinic"), catalogue).alias("clinic_name"),

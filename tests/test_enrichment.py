@@ -81,3 +81,11 @@ def test_draw_shares_match_weights(spark, data_root):
     total = sum(r["count"] for r in names)
     assert max(r["count"] for r in names) <= 2 * total / len(catalog.FIRST_NAMES)
     out.unpersist()
+
+
+def test_only_raw_columns_are_shuffled_to_flag_first_visits(spark, sf_tiny):
+    raw = read_table(spark, sf_tiny, "appointments_raw")
+    firsts = raw.groupBy("patient_id").agg(F.min("source_line").alias("source_line"))
+    for enriched in (enrichment.enrich(raw), enrichment.enrich(raw, first_lines=firsts)):
+        plan = enriched._jdf.queryExecution().optimizedPlan().toString()
+        assert "__bucket" in plan and "__bucket" not in plan[plan.index("Join "):]
