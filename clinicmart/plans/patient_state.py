@@ -39,9 +39,9 @@ def merge(parts: DataFrame) -> DataFrame:
     )
 
 
-def summarise(lines: DataFrame) -> DataFrame:
+def summarise(lines: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Partial per-patient roll-ups of distinct lines, ready to be merged with others."""
-    clean = marts.clean_enriched(lines, marts.ROLLUP_SOURCE_COLUMNS)
+    clean = marts.clean_enriched(lines, marts.ROLLUP_SOURCE_COLUMNS, deduplicated)
     rev = C.exact_money(F.col("revenue_usd"))
     return clean.groupBy("patient_id").agg(
         *[F.min(F.when(F.col(c).isNotNull(), F.struct(F.col("source_line").alias("o"), F.col(c).alias("v")))).alias(c)

@@ -228,13 +228,14 @@ def stream_dim_patients(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         previous = _read_version(spark, state_dir, batch_id - 1, state_schema)
-        merged = patient_state.merge(previous.unionByName(patient_state.summarise(batch)))
+        merged = patient_state.merge(previous.unionByName(patient_state.summarise(batch, deduplicated=True)))
         merged.write.mode("overwrite").parquet(_version(state_dir, batch_id))
         state = spark.read.parquet(_version(state_dir, batch_id))
         marts.score_rfm(patient_state.rollup(state)).write.mode("overwrite").parquet(_version(dim_dir, batch_id))
 
-    stream = open_stream(spark, landing_dir, schema, files_per_batch).dropDuplicates(["appointment_id"])
-    _foreach(stream, process, checkpoint, trigger)
+    # Only the columns of the roll-up go through the de-duplicating shuffle.
+    lines = open_stream(spark, landing_dir, schema, files_per_batch).select("appointment_id", *marts.ROLLUP_SOURCE_COLUMNS)
+    _foreach(lines.dropDuplicates(["appointment_id"]), process, checkpoint, trigger)
     return latest_output(spark, dim_dir)
 
 

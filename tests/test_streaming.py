@@ -100,3 +100,16 @@ def test_first_visits_stream_writes_only_changes(spark, sf_tiny):
     written = [spark.read.parquet(f"{base}/out/changes/v={k}") for k in range(3)]
     patients = [part.where("patient_id is not null").select("patient_id").distinct().count() for part in (late, early)]
     assert [part.count() for part in written] == [patients[0], 0, patients[1]]
+
+
+def test_patient_stream_drops_copies_by_the_columns_it_needs(spark, enriched, tmp_path, monkeypatch):
+    seen, summarise = [], jobs.patient_state.summarise
+
+    def spy(lines, *args, **kwargs):
+        seen.append(set(lines.columns))
+        return summarise(lines, *args, **kwargs)
+
+    monkeypatch.setattr(jobs.patient_state, "summarise", spy)
+    enriched.where("source_line < 300").write.parquet(str(tmp_path / "landing"))
+    jobs.stream_dim_patients(spark, str(tmp_path / "landing"), enriched.schema, str(tmp_path / "out"), str(tmp_path / "ck"))
+    assert seen and all(columns == {"appointment_id", *marts.ROLLUP_SOURCE_COLUMNS} for columns in seen)
