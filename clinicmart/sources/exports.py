@@ -51,7 +51,8 @@ def numbered_lines(
     splits = stage.groupBy("file", "block").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
     before = F.sum("n").over(Window.orderBy("file", "block")) - F.col("n")
     splits = splits.select("file", "block", (before - F.col("first") + 1).alias("shift"))
-    numbered = stage.join(splits, ["file", "block"])
+    # Sent to the lines, so that no task gathers all lines of a split.
+    numbered = stage.join(F.broadcast(splits), ["file", "block"])
     return numbered.select(
         *[F.col(f"c{k}").alias(name) for k, name in enumerate(names)], (F.col("at") + F.col("shift")).alias(line_col)
     )

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clinicmart.plans import enrichment
-from clinicmart.sources.exports import load_export
+from clinicmart.sources.exports import load_export, numbered_lines
 from clinicmart.sources.tables import RAW_COLUMNS, read_export_folder, read_table, write_csv
 
 HEADER = "PatientId, AppointmentID ,Gender,ScheduledDay,AppointmentDay,Age,Neighbourhood,Scholarship,Hipertension,Diabetes,Alcoholism,Handcap,SMS_received,No-show"
@@ -71,3 +71,14 @@ def test_written_export_of_a_table_loads_back(spark, sf_tiny, tmp_path):
     assert lines.count() == raw.count()
     first = enrichment.first_visit_flag(raw).where("is_first_visit").select("appointment_id").collect()
     assert sorted(r.appointment_id for r in lines.where("is_first_visit").collect()) == sorted(r[0] for r in first)
+
+
+def test_numbering_moves_no_lines(spark, tmp_path):
+    path = write_lines(tmp_path / "in", [(k, k, "Centro") for k in range(20)])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = numbered_lines(spark, path)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
