@@ -22,8 +22,13 @@ from clinicmart.plans import enrichment, lateness, marts, patient_state, retenti
 from clinicmart.plans.reports import daily_attendance
 from clinicmart.session import utc_session
 
-# Keeps streaming de-duplication state off the JVM heap, so it can grow with the data.
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_SETTINGS = {
+    # Keeps streaming de-duplication state off the JVM heap, so it can grow with the data.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # A batch saves what it changed, not the whole state, and doesn't look up each key again to count keys.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def open_stream(spark: SparkSession, landing_dir: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -35,10 +40,11 @@ def open_stream(spark: SparkSession, landing_dir: str, schema: StructType, files
 
 
 def _prepare(spark: SparkSession) -> None:
-    """Job settings, plus the RocksDB state store unless the session names one."""
+    """Job settings, plus those of the state store that the session doesn't set itself."""
     utc_session(spark)
-    if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    for name, value in STATE_SETTINGS.items():
+        if not spark.conf.get(name, None):
+            spark.conf.set(name, value)
 
 
 def _run(query_builder, checkpoint: str, trigger: dict | None) -> None:

@@ -113,3 +113,18 @@ def test_patient_stream_drops_copies_by_the_columns_it_needs(spark, enriched, tm
     enriched.where("source_line < 300").write.parquet(str(tmp_path / "landing"))
     jobs.stream_dim_patients(spark, str(tmp_path / "landing"), enriched.schema, str(tmp_path / "out"), str(tmp_path / "ck"))
     assert seen and all(columns == {"appointment_id", *marts.ROLLUP_SOURCE_COLUMNS} for columns in seen)
+
+
+def test_state_settings_leave_those_of_the_session(spark, enriched, tmp_path):
+    settings = "spark.sql.streaming.stateStore.rocksdb."
+    changes, counts = f"{settings}changelogCheckpointing.enabled", f"{settings}trackTotalNumberOfRows"
+    before = {name: spark.conf.get(name, None) for name in (changes, counts)}
+    spark.conf.unset(changes)
+    spark.conf.set(counts, "true")
+    try:
+        enriched.limit(20).write.parquet(str(tmp_path / "in"))
+        jobs.stream_daily_attendance(spark, str(tmp_path / "in"), enriched.schema, str(tmp_path / "out"), str(tmp_path / "ck"))
+        assert (spark.conf.get(changes), spark.conf.get(counts)) == ("true", "true")
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
