@@ -74,3 +74,9 @@ def test_hot_patient_results_stay_exact(spark):
     hot = marts.patient_rollup(enriched).where("patient_id = 99999999999999").first()
     assert hot.total_appointments == n // 3
     assert hot.attended_visits == sum(1 for i in range(0, n, 3) if i % 5 != 0)
+
+
+def test_funnel_writes_months_out_per_cell(spark, sf_tiny):
+    plan = queries.monthly_funnel(spark, sf_tiny)._jdf.queryExecution().optimizedPlan().toString()
+    labels, lines = plan.split("Aggregate", 1)
+    assert "date_format" in labels and "date_format" not in lines
