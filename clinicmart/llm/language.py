@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinicmart.llm.features import letter_ngrams, text_slices
-from clinicmart.session import materialize, release
+from clinicmart.session import bounded_batches, materialize, release
 
 BUCKETS, LONGEST = 4096, 3
 CLUSTERS, STEPS = 4, 8
@@ -116,6 +116,7 @@ def _predict(model: Centroids, texts: pa.Array, known: np.ndarray) -> tuple[pa.A
 
 def _with_text(docs: DataFrame, *columns: Column) -> DataFrame:
     """``columns``, the text in lower case and whether it has letters."""
+    bounded_batches(docs.sparkSession)
     text = F.coalesce("text", F.lit(""))
     return docs.select(*columns, F.lower(text).alias("lower"), text.rlike(r"\p{L}").alias("letters"))
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinicmart.llm.tokens import word_tokenizer
-from clinicmart.session import materialize
+from clinicmart.session import bounded_batches, materialize
 
 # Remainders of one shard; their index fits a task at any corpus size.
 SHARD_SIZE = 4096
@@ -150,7 +150,7 @@ def pack_documents(
     shard can be shorter than ``window``.  Rows with null or repeated ids are
     packed like any other; an empty table gives no piece.
     """
-    spark = docs.sparkSession
+    spark = bounded_batches(docs.sparkSession)
     end = np.array([end_id], "<u4")
     id_type = docs.schema[id_col].dataType.simpleString()
     head = f"doc_id {id_type}, start long, length long, ids_crc32 long, doc_tokens long"

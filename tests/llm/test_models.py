@@ -2,9 +2,10 @@
 
 import random
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from clinicmart.llm.language import languages, train_centroids
+from clinicmart.llm.language import in_known_language, languages, train_centroids
 from clinicmart.llm.quality import quality_scores, train_quality_model
 
 
@@ -46,3 +47,12 @@ def test_odd_rows_and_empty_tables(spark):
     got = {r.doc_id: r.lang_pred for r in languages(docs, some).collect()}
     assert got == {1: "und", 2: "und", 3: "und", 4: "en", None: "en"}
     assert languages(docs.limit(0), some).count() == quality_scores(docs.limit(0), weights).count() == 0
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    docs = spark.range(0, 1500, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("the river "), 2000).alias("text"))
+    none = train_centroids(spark.createDataFrame([], "text string, lang string"))
+    assert in_known_language(docs, none).count() == 0
+    # 30 MB of text, and Spark's own limit of 10,000 rows would let it pass whole.
+    sizes = docs.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"size": [b.nbytes]}) for b in batches), "size long")
+    assert 0 < sizes.agg(F.max("size")).first()[0] < 8_000_000
